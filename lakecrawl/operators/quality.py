@@ -41,7 +41,7 @@ def always_null_columns(df: DataFrame) -> DataFrame:
             ])
         ).alias("s")
     )
-    return stacked.filter(F.col("s.n") == 0).select("s.column_name", F.col("s.position").cast("int"))
+    return stacked.filter(F.col("s.n") == 0).select("s.column_name", F.col("s.position").cast("int").alias("position"))
 
 
 def file_row_counts(df: DataFrame, dataset: str, source_col: str = "source_file") -> DataFrame:

@@ -92,6 +92,14 @@ def _view_sql(d: dict, raw: str) -> str:
     )
 
 
+def definition(d: dict, location: str) -> str:
+    """A fingerprint of what a registration reads: location, files, header, schema."""
+    import hashlib
+
+    text = "\n".join([location, ",".join(d["names"] or []), d["header"] or "", d["schema"]])
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
 def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at: str) -> None:
     options = {"wholetext": "false", "lineSep": "\n"}
     if d["names"]:
@@ -106,8 +114,9 @@ def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at:
         "updated_at": updated_at,
         "deprecated": "false",
     }
-    tprops = ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in props.items())
     location = f"{root.rstrip('/')}/{d['folder']}"
+    props["definition"] = definition(d, location)
+    tprops = ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in props.items())
     raw = f"{_q(database + RAW_SUFFIX)}.{_q(d['table_name'])}"
     spark.sql(f"DROP TABLE IF EXISTS {raw}")
     spark.sql(f"CREATE TABLE {raw} (value string) USING text OPTIONS ({opts}) LOCATION {_lit(location)}")
@@ -127,8 +136,8 @@ def register_crawl(
     """Register or update the crawl's tables in ``database``.
 
     A table already registered is left as it is unless named in ``replace``
-    (its schema changed), in which case it is dropped and created again over
-    the same files. Tables named in ``deprecate`` stay registered and are
+    or its definition (location, files, header, schema) differs from the
+    crawl's, in which case it is registered again; files are never touched. Tables named in ``deprecate`` stay registered and are
     marked ``deprecated`` in their properties. Safe to rerun. Returns
     ``(table_name, updated_at)`` for every table of the database.
     """
@@ -140,7 +149,11 @@ def register_crawl(
     existing = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     for d in table_definitions(result):
         name = d["table_name"]
-        if name in existing and name in replace:
+        stale = False
+        if name in existing:
+            props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(database)}.{_q(name)}").collect()}
+            stale = props.get("definition") != definition(d, f"{root.rstrip('/')}/{d['folder']}")
+        if name in existing and (name in replace or stale):
             spark.sql(f"DROP VIEW {_q(database)}.{_q(name)}")
             existing.discard(name)
         if name not in existing:
@@ -162,3 +175,25 @@ def catalog_tables(spark: SparkSession, database: str) -> DataFrame:
         rows.append((t.name, props.get("updated_at"), props.get("deprecated") == "true"))
     df = spark.createDataFrame(rows, "table_name string, updated_at string, deprecated boolean")
     return df.withColumn("updated_at", F.to_timestamp("updated_at"))
+
+
+def register_files_table(
+    spark: SparkSession, database: str, table: str, fmt: str, location: str, schema_ddl: str,
+    options: dict[str, str] | None = None, replace: bool = True,
+) -> None:
+    """Register an external ``csv`` or ``json`` table over a folder of files
+    (at any depth) with a fixed schema and reader options."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {_q(database)}.{_q(table)}")
+    opts = {"recursiveFileLookup": "true"}
+    opts.update(options or {})
+    text = ", ".join(f"{_q(k)} {_lit(v)}" for k, v in opts.items())
+    spark.sql(
+        f"CREATE TABLE {_q(database)}.{_q(table)} ({schema_ddl}) USING {fmt} OPTIONS ({text}) LOCATION {_lit(location)}"
+    )
+
+
+def schema_ddl(fields) -> str:
+    """A DDL column list from ``(name, spark_type_name)`` pairs."""
+    return ", ".join(f"{_q(n)} {t}" for n, t in fields)

@@ -55,15 +55,22 @@ def read_lines(spark: SparkSession, root: str, files: DataFrame, prefix: str = "
             F.col("value").alias("line"),
         )
     )
+    lines = number_lines(raw)
+    return lines.join(files.select("path", "etag"), "path").select("path", "etag", "line_no", "line")
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` from ``(path, block_start, row_id, line)`` rows,
+    where ``row_id`` is ``monotonically_increasing_id`` taken right after the
+    scan. See :func:`read_lines`."""
     blocks = raw.groupBy("path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     numbered = raw.join(blocks.select("path", "block_start", "first_id", "offset"), ["path", "block_start"])
-    lines = numbered.select(
+    return numbered.select(
         "path",
         (F.col("row_id") - F.col("first_id") + F.col("offset") + 1).alias("line_no"),
         "line",
     )
-    return lines.join(files.select("path", "etag"), "path").select("path", "etag", "line_no", "line")
