@@ -15,7 +15,7 @@ US_12_HOUR = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
 
 
 def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).cast("int")
+    return F.regexp_extract(col, pattern, idx).try_cast("int")
 
 
 def parse_iso_local(col: Column) -> Column:

@@ -72,13 +72,13 @@ def late_files(df: DataFrame, source_col: str = "source_file", time_col: str = "
     name = F.regexp_extract(F.col(source_col), r"([^/]*)$", 1)
     digits = F.regexp_extract(name, r"^[^-]+-(\d{8})", 1)
     file_day = F.try_make_timestamp_ntz(
-        F.substring(digits, 1, 4).cast("int"), F.substring(digits, 5, 2).cast("int"), F.substring(digits, 7, 2).cast("int"),
+        F.substring(digits, 1, 4).try_cast("int"), F.substring(digits, 5, 2).try_cast("int"), F.substring(digits, 7, 2).try_cast("int"),
         F.lit(0), F.lit(0), F.lit(0),
     ).cast("date")
     first = df.groupBy(source_col).agg(F.min(F.substring(F.col(time_col), 1, 10)).alias("first_text"))
     first_day = F.try_make_timestamp_ntz(
-        F.substring("first_text", 1, 4).cast("int"), F.substring("first_text", 6, 2).cast("int"),
-        F.substring("first_text", 9, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0),
+        F.substring("first_text", 1, 4).try_cast("int"), F.substring("first_text", 6, 2).try_cast("int"),
+        F.substring("first_text", 9, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0),
     ).cast("date")
     out = first.select(source_col, file_day.alias("file_day"), first_day.alias("first_reading_day"))
     out = out.withColumn("lag_days", F.datediff("file_day", "first_reading_day").cast("int"))
