@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from lakecrawl.llm.words import IS_SPACE, column_bytes, span_hashes
 
-ROWS_BYTES = 4 << 20
-CACHED_FRAGMENTS = 1_000_000
+ROWS_BYTES = 1 << 20
+CACHED_FRAGMENTS = 400_000
+JOINED_FRAGMENTS = 20_000
+SEPARATOR = "\uffff|cut|\uffff"
+#: How byte-level vocabularies split text into words before merging bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII, by the UTF-8 bytes that start it and the last byte.
 WIDE_SPACE = {b"\xc2": (0x85, 0xA0), b"\xe1\x9a": (0x80,), b"\xe2\x80": (*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF), b"\xe2\x81": (0x9F,), b"\xe3\x80": (0x80,)}
 
@@ -26,14 +30,6 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-@functools.lru_cache(2)
-def load(vocab: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(vocab)
-
-
 def byte_of_symbol() -> dict[str, int]:
     """The byte that each printable symbol of a byte-level vocabulary stands for.
 
@@ -45,7 +41,7 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@functools.lru_cache(2)
+@functools.lru_cache(1)
 def token_bytes(vocab: str) -> list[bytes]:
     """The bytes of each token id; special tokens stand for their own text."""
     spec, byte = json.loads(vocab), byte_of_symbol()
@@ -54,7 +50,7 @@ def token_bytes(vocab: str) -> list[bytes]:
     return [special[i] if i in special else bytes(byte[c] for c in ids.get(i, "")) for i in range(max([*ids, *special]) + 1)]
 
 
-@functools.lru_cache(2)
+@functools.lru_cache(1)
 def never_together(vocab: str) -> np.ndarray:
     """For each pair of bytes, whether no token holds the two side by side."""
     never = np.ones((256, 256), bool)
@@ -63,17 +59,49 @@ def never_together(vocab: str) -> np.ndarray:
     return never
 
 
+def byte_level_tokens(vocab: str):
+    """A fast encoder for a byte-level vocabulary, and the id of its separator."""
+    import tiktoken
+
+    special = {t["content"]: t["id"] for t in json.loads(vocab)["added_tokens"]}
+    ranks = {token: i for i, token in enumerate(token_bytes(vocab)) if i not in special.values()}
+    coder = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special | {SEPARATOR: len(ranks) + len(special)})
+    return lambda text: coder.encode(text, allowed_special="all"), len(ranks) + len(special)
+
+
+def library_tokens(vocab: str):
+    """An encoder for any tokenizer file, and the id of its separator."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_str(vocab)
+    coder.add_special_tokens([SEPARATOR])
+    return lambda text: coder.encode_batch_fast([text], add_special_tokens=False)[0].ids, coder.token_to_id(SEPARATOR)
+
+
 class FragmentEncoder:
     """Encodes spans of text, each distinct span once; forgets them when there are many."""
 
-    def __init__(self, vocab: str):
-        self.tokenizer = load(vocab)
+    def __init__(self, tokens, separator: int):
+        self.tokens, self.separator = tokens, separator
         self.forget()
 
     def forget(self) -> None:
         self.seen: dict[int, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode fragments in one go, with a special token between them that splits the text."""
+        for low in range(0, len(parts), JOINED_FRAGMENTS):
+            some = parts[low : low + JOINED_FRAGMENTS]
+            groups = [some] if not any(SEPARATOR in x for x in some) else [[x] for x in some]
+            for group in groups:
+                ids = np.array(self.tokens(SEPARATOR.join(group)), np.int32)
+                cuts = np.flatnonzero(ids == self.separator) if len(group) > 1 else np.zeros(0, np.int64)
+                ends = np.append(cuts, len(ids)) - np.arange(len(cuts) + 1)
+                self.ids = np.concatenate([self.ids, np.delete(ids, cuts)])
+                self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+
     def encode(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the spans in order, and the number of ids of each span."""
         if len(self.seen) > CACHED_FRAGMENTS:
@@ -83,13 +111,9 @@ class FragmentEncoder:
         new = np.flatnonzero(slots < 0)
         if len(new):
             text = raw.tobytes()
-            parts = [text[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
             slots[new] = np.arange(len(self.seen), len(self.seen) + len(new))
             self.seen.update(zip(distinct[new].tolist(), slots[new].tolist()))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int32, sizes.sum())])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self._learn([text[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
         slot = slots[which]
         return gather(self.ids, self.ends, slot), (self.ends[slot + 1] - self.ends[slot])
 
@@ -147,6 +171,28 @@ def list_column(values: np.ndarray, row_ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], row_ends]).astype(np.int32)), pa.array(values))
 
 
+def encode_column(texts: pa.Array, vocab: str) -> pa.Array:
+    """The token ids of each text of an Arrow column; see :func:`encode`."""
+    never, encoder = never_together(vocab), byte_level_encoder(vocab)
+    names = [t["content"].encode() for t in json.loads(vocab)["added_tokens"]]
+    raw, offsets = column_bytes(texts)
+    parts, row_ends, total = [], [], 0
+    for low, high in row_slices(offsets):
+        piece, rows = raw[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+        cuts = [certain_cuts(piece, never), rows]
+        if special := [(a, b) for a, b in _specials(piece, names) if np.searchsorted(rows, a, "right") == np.searchsorted(rows, b, "left")]:
+            a, b = np.array(special).T
+            inside = np.searchsorted(a, cuts[0], "left") > np.searchsorted(b, cuts[0], "right")
+            cuts = [cuts[0][~inside], rows, a, b]
+        edges = np.unique(np.concatenate(cuts))
+        found, sizes = encoder.encode(piece, edges[:-1], edges[1:])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(edges, rows[1:])]
+        parts.append(found)
+        row_ends.append(ends + total)
+        total += len(found)
+    return list_column(np.concatenate([np.zeros(0, np.int32), *parts]), np.concatenate([np.zeros(0, np.int64), *row_ends]))
+
+
 def encode(text: Column, vocab: str) -> Column:
     """Token ids of a text column, as the tokenizers library encodes it without added tokens.
 
@@ -156,58 +202,38 @@ def encode(text: Column, vocab: str) -> Column:
     their own ids. A null or empty text has no ids.
     """
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        never, encoder = never_together(vocab), encoders(vocab)
-        names = [t["content"].encode() for t in json.loads(vocab)["added_tokens"]]
-        raw, offsets = column_bytes(texts)
-        parts, row_ends, total = [], [], 0
-        for low, high in row_slices(offsets):
-            piece, rows = raw[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-            cuts = [certain_cuts(piece, never), rows]
-            if special := [(a, b) for a, b in _specials(piece, names) if np.searchsorted(rows, a, "right") == np.searchsorted(rows, b, "left")]:
-                a, b = np.array(special).T
-                inside = np.searchsorted(a, cuts[0], "left") > np.searchsorted(b, cuts[0], "right")
-                cuts = [cuts[0][~inside], rows, a, b]
-            edges = np.unique(np.concatenate(cuts))
-            found, sizes = encoder.encode(piece, edges[:-1], edges[1:])
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(edges, rows[1:])]
-            parts.append(found)
-            row_ends.append(ends + total)
-            total += len(found)
-        return list_column(np.concatenate([np.zeros(0, np.int32), *parts]), np.concatenate([np.zeros(0, np.int64), *row_ends]))
-
-    return ids(text)
-
-
-@functools.lru_cache(2)
-def encoders(vocab: str) -> FragmentEncoder:
-    return FragmentEncoder(vocab)
-
-
-@functools.lru_cache(2)
+    return F.arrow_udf(lambda texts: encode_column(texts, vocab), "array<int>")(text)
+
+
+@functools.lru_cache(1)
+def byte_level_encoder(vocab: str) -> FragmentEncoder:
+    return FragmentEncoder(*byte_level_tokens(vocab))
+
+
+@functools.lru_cache(1)
 def _token_table(vocab: str) -> tuple[np.ndarray, np.ndarray]:
     tokens = token_bytes(vocab)
     return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
 
+def decode_column(column: pa.Array, vocab: str) -> pa.Array:
+    """The text of each list of token ids of an Arrow column; see :func:`decode`."""
+    data, ends = _token_table(vocab)
+    column = column.fill_null([]) if column.null_count else column
+    at = column.offsets.to_numpy()
+    out = []
+    for low, high in row_slices(at.astype(np.int64), ROWS_BYTES // 4):
+        slots = column.values.to_numpy(zero_copy_only=False)[at[low] : at[high]].astype(np.int64)
+        text = gather(data, ends, slots).tobytes()
+        sizes = np.concatenate([[0], np.cumsum(ends[slots + 1] - ends[slots])])[at[low : high + 1] - at[low]].tolist()
+        out += [text[a:b].decode(errors="replace") for a, b in itertools.pairwise(sizes)]
+    return pa.array(out, pa.string())
+
+
 def decode(ids: Column, vocab: str) -> Column:
     """The text of a column of token ids; bytes that form no character become U+FFFD."""
 
-    @F.arrow_udf("string")
-    def texts(column: pa.Array) -> pa.Array:
-        data, ends = _token_table(vocab)
-        column = column.fill_null([]) if column.null_count else column
-        at = column.offsets.to_numpy()
-        out = []
-        for low, high in row_slices(at.astype(np.int64), ROWS_BYTES // 4):
-            slots = column.values.to_numpy(zero_copy_only=False)[at[low] : at[high]].astype(np.int64)
-            text = gather(data, ends, slots).tobytes()
-            sizes = np.concatenate([[0], np.cumsum(ends[slots + 1] - ends[slots])])[at[low : high + 1] - at[low]].tolist()
-            out += [text[a:b].decode(errors="replace") for a, b in itertools.pairwise(sizes)]
-        return pa.array(out, pa.string())
-
-    return texts(ids)
+    return F.arrow_udf(lambda column: decode_column(column, vocab), "string")(ids)
 
 
 def encode_documents(docs: DataFrame, vocab: str, text_col: str = "text") -> DataFrame:
@@ -216,4 +242,11 @@ def encode_documents(docs: DataFrame, vocab: str, text_col: str = "text") -> Dat
     Both replace columns of the same name. A null text has no ids and decodes to an
     empty text.
     """
-    return docs.withColumn("ids", encode(F.col(text_col), vocab)).withColumn("decoded", decode(F.col("ids"), vocab))
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_column(texts, vocab)
+        return pa.StructArray.from_arrays([ids, decode_column(ids, vocab)], ["ids", "decoded"])
+
+    coded = F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(F.col(text_col))
+    others = [c for c in docs.columns if c not in ("ids", "decoded")]
+    return docs.select(*others, coded.alias("ids and text")).select(*others, "`ids and text`.*")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.components import connected_components
-from lakecrawl.llm.scratch import materialize
+from lakecrawl.llm.scratch import materialize, sample_rows
 from lakecrawl.llm.words import column_bytes, mix, ngrams, row_of, span_hashes, words
 
 U = np.uint64
 WORDS = 5
 PERCENT = 75
 BUCKET_SHINGLES = 3 << 20
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
 MAX_FREQUENT = 100_000
 HASH_BITS = 48
 #: Terms of frequent shingles sort behind all others.
@@ -46,7 +46,7 @@ def shingles(texts: pa.Array):
         yield low, high - low, keys[new], row[new]
 
 
-def _frequent(docs: DataFrame, buckets: int, sample_rows: int) -> np.ndarray:
+def _frequent(docs: DataFrame, buckets: int, rows: int) -> np.ndarray:
     """Shingles that would fill a bucket alone, rarer ones first, found in a sample."""
 
     def sampled(batches):
@@ -56,12 +56,11 @@ def _frequent(docs: DataFrame, buckets: int, sample_rows: int) -> np.ndarray:
         often = often[np.argsort(-n[often], kind="stable")][:MAX_FREQUENT]
         yield pa.RecordBatch.from_arrays([pa.array(keys[often].astype(np.int64)), pa.array(n[often])], ["gram", "n"])
 
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("text").coalesce(1)
-    found = sample.mapInArrow(sampled, "gram long, n long").collect()
+    found = sample_rows(docs, "doc_id", rows).select("text").mapInArrow(sampled, "gram long, n long").collect()
     return np.array([r.gram for r in sorted(found, key=lambda r: (r.n, r.gram))], U)
 
 
-def repeated_shingles(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def repeated_shingles(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Per document: doc_id, n (distinct shingles) and ``terms``, those that other
     documents hold too, rare ones first.
 
@@ -72,7 +71,7 @@ def repeated_shingles(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFr
     """
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(chars // (6 * BUCKET_SHINGLES)) + 1
-    often = _frequent(docs, buckets, sample_rows)
+    often = _frequent(docs, buckets, rows)
     by_hash = np.argsort(often)
     schema = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("place", pa.binary()), ("keys", pa.binary())])
 
@@ -154,7 +153,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(probe, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def near_duplicates(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Groups of similar documents: doc_id, n_shingles, component_id.
 
     Two documents link when they share 75 % of their distinct 5-word shingles (words
@@ -173,7 +172,7 @@ def near_duplicates(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFram
     members that the whole list agrees on, which joins most of a group of near copies.
     Then the lists are merged again only where they hold documents of different groups.
     """
-    all_docs = repeated_shingles(docs, sample_rows)
+    all_docs = repeated_shingles(docs, rows)
     sets = all_docs.where("terms IS NOT NULL")
     same = sets.where(F.size("terms") == F.col("n")).select("doc_id", "n", F.xxhash64("terms").alias("h"))
     first = same.groupBy("n", "h").agg(F.min("doc_id").alias("b"))

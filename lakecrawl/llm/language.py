@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import row_slices
-from lakecrawl.llm.scratch import materialize
+from lakecrawl.llm.scratch import materialize, sample_rows
 from lakecrawl.llm.words import column_bytes
 
 FEATURES = 1 << 15
@@ -26,13 +26,13 @@ def trigrams(raw: np.ndarray) -> np.ndarray:
     return ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(17)
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
+def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each trigram feature in each of them.
 
-    ``labelled`` has id, text and lang. The model comes from the ``sample_rows`` rows
-    whose ids have the smallest hashes, so its cost does not grow with the table.
+    ``labelled`` has id, text and lang. The model comes from about ``rows`` rows chosen
+    by a hash of their ids, so its cost does not grow with the table.
     """
-    chosen = labelled.where("lang IS NOT NULL AND text IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("lang", "text")
+    chosen = sample_rows(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "id", rows).select("lang", "text")
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
@@ -43,11 +43,11 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str
                     total[lang] = total.get(lang, 0) + np.bincount(trigrams(raw), minlength=FEATURES)
         yield pa.RecordBatch.from_pydict({"lang": [*total], "counts": [x.astype("<i8").tobytes() for x in total.values()]}, pa.schema([("lang", pa.string()), ("counts", pa.binary())]))
 
-    rows: dict[str, np.ndarray] = {}
+    found: dict[str, np.ndarray] = {}
     for lang, counts in chosen.mapInArrow(count, "lang string, counts binary").collect():
-        rows[lang] = rows.get(lang, 0) + np.frombuffer(counts, "<i8")
-    names = sorted(rows)
-    counts = np.array([rows[x] for x in names], float).reshape(len(names), FEATURES)
+        found[lang] = found.get(lang, 0) + np.frombuffer(counts, "<i8")
+    names = sorted(found)
+    counts = np.array([found[x] for x in names], float).reshape(len(names), FEATURES)
     return names, np.log((counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * FEATURES)).astype(np.float32)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import row_slices
-from lakecrawl.llm.scratch import materialize
+from lakecrawl.llm.scratch import materialize, sample_rows
 from lakecrawl.llm.words import column_bytes, mix, span_hashes, words
 
 U = np.uint64
@@ -18,7 +18,7 @@ U = np.uint64
 WIDTHS = (7, 4, 3)
 START, END = U(0x5BD1E995A1B2C300), U(0x2545F4914F6CDD00)
 BUCKET_TOKENS = 3 << 20
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
 MAX_FREQUENT = 100_000
 #: Counts of one word and of two words of context, beside a prior worth this many words.
 ONE, TWO, PRIOR = 1.0, 4.0, 8.0
@@ -161,7 +161,7 @@ def _token_grams(texts: pa.Array):
         yield low, np.stack([x >> U(64 - 8 * w) << U(64 - 8 * w) for x, w in zip((tokens, before, earlier), WIDTHS)], 1), row
 
 
-def _frequent(texts: DataFrame, buckets: int, sample_rows: int) -> tuple[int, int, list[dict[int, int]]]:
+def _frequent(texts: DataFrame, buckets: int, rows: int) -> tuple[int, int, list[dict[int, int]]]:
     """Training tokens and documents, and exact counts of words and word pairs that would
     fill a bucket alone. A sample only says which ones to count."""
 
@@ -174,8 +174,7 @@ def _frequent(texts: DataFrame, buckets: int, sample_rows: int) -> tuple[int, in
             often = often[np.argsort(-n[often], kind="stable")][:MAX_FREQUENT]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(often), depth)), pa.array(keys[often].view(np.int64))], ["depth", "gram"])
 
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("text").coalesce(1)
-    found = sample.mapInArrow(sampled, "depth long, gram long").collect()
+    found = sample_rows(texts, "doc_id", rows).select("text").mapInArrow(sampled, "depth long, gram long").collect()
     wanted = [np.sort(np.array([r.gram for r in found if r.depth == d], np.int64).view(U)) for d in (0, 1)]
 
     def count(batches):
@@ -209,7 +208,7 @@ def _unpack(data: bytes, column: int) -> np.ndarray:
     return out.view("<u8")[:, 0]
 
 
-def score_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Log10 probabilities of whole texts under a smoothed trigram model.
 
     ``docs`` has doc_id, text and ``train``; the model learns from all rows where it is
@@ -227,7 +226,7 @@ def score_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFram
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
     chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(chars // (6 * BUCKET_TOKENS)) + 1
-    total, train_docs, known = _frequent(texts, buckets, sample_rows)
+    total, train_docs, known = _frequent(texts, buckets, rows)
     frequent = [np.sort(np.array([*k], U)) for k in known]
 
     def deal(batches):

@@ -7,6 +7,7 @@ how often a token occurs before a place, and where its k-th occurrence is.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import uuid
 import zlib
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecrawl.llm.bpe import encoders, list_column, row_slices
+from lakecrawl.llm.bpe import FragmentEncoder, library_tokens, list_column, row_slices
 from lakecrawl.llm.scratch import materialize
 from lakecrawl.llm.words import IS_SPACE, column_bytes
 from lakecrawl.session import work_dir
@@ -129,6 +130,11 @@ def from_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return doc_ids, sizes, WaveletMatrix(size, bits, zeros, take("u1", bits * blocks * BLOCK // 8).reshape(bits, -1), ones)
 
 
+@functools.lru_cache(1)
+def word_encoder(vocab: str) -> FragmentEncoder:
+    return FragmentEncoder(*library_tokens(vocab))
+
+
 def encode_words(text: Column, vocab: str, end_id: int) -> Column:
     """Token ids for a tokenizer that drops white space, plus ``end_id``.
 
@@ -138,7 +144,7 @@ def encode_words(text: Column, vocab: str, end_id: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = encoders(vocab)
+        encoder = word_encoder(vocab)
         raw, offsets = column_bytes(texts)
         parts, row_ends, total = [], [], 0
         for low, high in row_slices(offsets):

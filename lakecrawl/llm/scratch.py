@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakecrawl.session import work_dir
 
@@ -16,3 +17,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows chosen by a hash of ``key``, in one partition; all if there are fewer."""
+    total = df.count()
+    chosen = df if total <= rows else df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(total)) < rows)
+    return chosen.repartition(1)
