@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecrawl.llm.words import IS_SPACE, column_bytes, span_hashes
+from lakecrawl.llm.words import IS_SPACE, column_bytes, marked, span_hashes
 
 ROWS_BYTES = 1 << 20
 CACHED_FRAGMENTS = 400_000
@@ -59,31 +59,38 @@ def never_together(vocab: str) -> np.ndarray:
     return never
 
 
-def byte_level_tokens(vocab: str):
-    """A fast encoder for a byte-level vocabulary, and the id of its separator."""
+def split_at(ids: np.ndarray, separator: int) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` without the separators, and the number of ids between them."""
+    cuts = np.flatnonzero(ids == separator)
+    return np.delete(ids, cuts), np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
+
+
+def byte_level_coder(vocab: str):
+    """Encodes many fragments at once with a byte-level vocabulary: all ids, ids of each.
+
+    The fragments are joined by a special token of their own, which splits the text.
+    """
     import tiktoken
 
     special = {t["content"]: t["id"] for t in json.loads(vocab)["added_tokens"]}
     ranks = {token: i for i, token in enumerate(token_bytes(vocab)) if i not in special.values()}
-    coder = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special | {SEPARATOR: len(ranks) + len(special)})
-    return lambda text: coder.encode(text, allowed_special="all"), len(ranks) + len(special)
-
+    separator = len(ranks) + len(special)
+    coder = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special | {SEPARATOR: separator})
 
-def library_tokens(vocab: str):
-    """An encoder for any tokenizer file, and the id of its separator."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(SEPARATOR in x for x in parts):
+            found = [coder.encode(x, allowed_special=special.keys(), disallowed_special=()) for x in parts]
+            return np.array([*itertools.chain(*found)], np.int32), np.array([len(x) for x in found])
+        return split_at(np.array(coder.encode(SEPARATOR.join(parts), allowed_special="all"), np.int32), separator)
 
-    coder = Tokenizer.from_str(vocab)
-    coder.add_special_tokens([SEPARATOR])
-    return lambda text: coder.encode_batch_fast([text], add_special_tokens=False)[0].ids, coder.token_to_id(SEPARATOR)
+    return encode
 
 
 class FragmentEncoder:
     """Encodes spans of text, each distinct span once; forgets them when there are many."""
 
-    def __init__(self, tokens, separator: int):
-        self.tokens, self.separator = tokens, separator
+    def __init__(self, coder):
+        self.coder = coder
         self.forget()
 
     def forget(self) -> None:
@@ -91,16 +98,10 @@ class FragmentEncoder:
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, parts: list[str]) -> None:
-        """Encode fragments in one go, with a special token between them that splits the text."""
         for low in range(0, len(parts), JOINED_FRAGMENTS):
-            some = parts[low : low + JOINED_FRAGMENTS]
-            groups = [some] if not any(SEPARATOR in x for x in some) else [[x] for x in some]
-            for group in groups:
-                ids = np.array(self.tokens(SEPARATOR.join(group)), np.int32)
-                cuts = np.flatnonzero(ids == self.separator) if len(group) > 1 else np.zeros(0, np.int64)
-                ends = np.append(cuts, len(ids)) - np.arange(len(cuts) + 1)
-                self.ids = np.concatenate([self.ids, np.delete(ids, cuts)])
-                self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+            ids, sizes = self.coder(parts[low : low + JOINED_FRAGMENTS])
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def encode(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the spans in order, and the number of ids of each span."""
@@ -184,7 +185,7 @@ def encode_column(texts: pa.Array, vocab: str) -> pa.Array:
             a, b = np.array(special).T
             inside = np.searchsorted(a, cuts[0], "left") > np.searchsorted(b, cuts[0], "right")
             cuts = [cuts[0][~inside], rows, a, b]
-        edges = np.unique(np.concatenate(cuts))
+        edges = marked(len(piece), *cuts)
         found, sizes = encoder.encode(piece, edges[:-1], edges[1:])
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(edges, rows[1:])]
         parts.append(found)
@@ -207,7 +208,7 @@ def encode(text: Column, vocab: str) -> Column:
 
 @functools.lru_cache(1)
 def byte_level_encoder(vocab: str) -> FragmentEncoder:
-    return FragmentEncoder(*byte_level_tokens(vocab))
+    return FragmentEncoder(byte_level_coder(vocab))
 
 
 @functools.lru_cache(1)

@@ -8,6 +8,9 @@ how often a token occurs before a place, and where its k-th occurrence is.
 from __future__ import annotations
 
 import functools
+import itertools
+import json
+import os
 import posixpath
 import uuid
 import zlib
@@ -19,14 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecrawl.llm.bpe import FragmentEncoder, library_tokens, list_column, row_slices
+from lakecrawl.llm.bpe import FragmentEncoder, byte_of_symbol, list_column, row_slices, split_at
 from lakecrawl.llm.scratch import materialize
-from lakecrawl.llm.words import IS_SPACE, column_bytes
+from lakecrawl.llm.words import IS_SPACE, column_bytes, marked
 from lakecrawl.session import work_dir
 
 MAGIC = b"WVMX0001"
 BLOCK = 512
 SHARD_TOKENS = 1 << 22
+#: How the vocabulary splits lower-case text, and words that need no Unicode rules beforehand.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+PLAIN = "[!-~\u00a1-\u012f\u0131-\u017f]*"
 
 
 class WaveletMatrix:
@@ -130,9 +136,62 @@ def from_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return doc_ids, sizes, WaveletMatrix(size, bits, zeros, take("u1", bits * blocks * BLOCK // 8).reshape(bits, -1), ones)
 
 
+def word_coder(vocab: str):
+    """Encodes many words at once with a lower-case vocabulary that marks word ends.
+
+    A zero byte stands for the mark, so a plain byte-pair encoder can merge it with the
+    last letter first, as the vocabulary does. This covers Latin letters and common
+    signs; words with any other character go through the tokenizers library.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import regex
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    library, spec, byte = Tokenizer.from_str(vocab), json.loads(vocab), byte_of_symbol()
+    special = {t["content"] for t in spec["added_tokens"]}
+    mark = spec["model"]["end_of_word_suffix"]
+    ranks = {bytes(byte[c] for c in t.removesuffix(mark)) + b"\0" * t.endswith(mark): i for t, i in spec["model"]["vocab"].items() if t not in special}
+    fast = tiktoken.Encoding("words", pat_str=r"\n|[^\x00\n]+\x00", mergeable_ranks=ranks, special_tokens={})
+    pieces, plain = regex.compile(PIECES), regex.compile(PLAIN)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        odd = [i for i, w in enumerate(words) if "<|" in w or not (w.isascii() and w.isprintable() or plain.fullmatch(w))]
+        found = [library.encode(words[i], add_special_tokens=False).ids for i in odd]
+        for i in odd:
+            words[i] = ""
+        ids, sizes = split_at(np.array(fast.encode_ordinary(pieces.sub("\\g<0>\0", "\n".join(words).lower())), np.int32), ranks[b"\n"])
+        count = np.array([len(x) for x in found], np.int64)
+        ids = np.insert(ids, np.repeat((np.cumsum(sizes) - sizes)[odd], count), [*itertools.chain(*found)]) if odd else ids
+        sizes[odd] = count
+        return ids, sizes
+
+    return encode
+
+
 @functools.lru_cache(1)
 def word_encoder(vocab: str) -> FragmentEncoder:
-    return FragmentEncoder(*library_tokens(vocab))
+    return FragmentEncoder(word_coder(vocab))
+
+
+def encode_words_column(texts: pa.Array, vocab: str, end_id: int) -> pa.Array:
+    """The token ids of each text of an Arrow column; see :func:`encode_words`."""
+    encoder = word_encoder(vocab)
+    raw, offsets = column_bytes(texts)
+    parts, row_ends, total = [], [], 0
+    for low, high in row_slices(offsets):
+        piece, rows = raw[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+        space = np.concatenate([[True], IS_SPACE[piece]])
+        edges = marked(len(piece), np.flatnonzero(space[1:] != space[:-1]), rows)
+        starts, ends = edges[:-1], edges[1:]
+        word = ~IS_SPACE[piece[starts]]
+        starts, ends = starts[word], ends[word]
+        found, sizes = encoder.encode(piece, starts, ends)
+        at = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, rows[1:])]
+        parts.append(np.insert(found, at, end_id))
+        row_ends.append(at + np.arange(1, len(at) + 1) + total)
+        total += len(parts[-1])
+    return list_column(np.concatenate([np.zeros(0, np.int32), *parts]), np.concatenate([np.zeros(0, np.int64), *row_ends]))
 
 
 def encode_words(text: Column, vocab: str, end_id: int) -> Column:
@@ -142,26 +201,7 @@ def encode_words(text: Column, vocab: str, end_id: int) -> Column:
     is encoded once. A null or empty text has the end id alone.
     """
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = word_encoder(vocab)
-        raw, offsets = column_bytes(texts)
-        parts, row_ends, total = [], [], 0
-        for low, high in row_slices(offsets):
-            piece, rows = raw[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-            space = np.concatenate([[True], IS_SPACE[piece]])
-            edges = np.unique(np.concatenate([np.flatnonzero(space[1:] != space[:-1]), rows]))
-            starts, ends = edges[:-1], edges[1:]
-            word = ~IS_SPACE[piece[starts]]
-            starts, ends = starts[word], ends[word]
-            found, sizes = encoder.encode(piece, starts, ends)
-            at = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, rows[1:])]
-            parts.append(np.insert(found, at, end_id))
-            row_ends.append(at + np.arange(1, len(at) + 1) + total)
-            total += len(parts[-1])
-        return list_column(np.concatenate([np.zeros(0, np.int32), *parts]), np.concatenate([np.zeros(0, np.int64), *row_ends]))
-
-    return ids(text)
+    return F.arrow_udf(lambda texts: encode_words_column(texts, vocab, end_id), "array<int>")(text)
 
 
 def write_packed(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.scratch import materialize
-from lakecrawl.llm.words import column_bytes, mix, ngrams, row_of, span_hashes, words
+from lakecrawl.llm.words import column_bytes, marked, mix, ngrams, row_of, span_hashes, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -46,7 +46,7 @@ def _counts(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     inside[starts] += 1
     inside[ends] -= 1
     chars = (np.cumsum(inside[:-1], dtype=np.int8) > 0) & ((raw & 0xC0) != 0x80)
-    cuts = np.unique(np.concatenate([offsets, np.flatnonzero(raw == 10) + 1]))
+    cuts = marked(len(raw), offsets, np.flatnonzero(raw == 10) + 1)
     lines, line_ends = cuts[:-1], cuts[1:].copy()
     line_ends -= (raw[line_ends - 1] == 10) if len(line_ends) else 0
     with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, lines)

@@ -93,6 +93,14 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix(out)
 
 
+def marked(size: int, *positions: np.ndarray) -> np.ndarray:
+    """The distinct positions from 0 to ``size``, in order."""
+    mark = np.zeros(size + 1, bool)
+    for p in positions:
+        mark[p] = True
+    return np.flatnonzero(mark)
+
+
 def row_of(firsts: np.ndarray) -> np.ndarray:
     """The row of each element, given the index of each row's first element."""
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
