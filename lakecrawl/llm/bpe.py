@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecrawl.llm.words import IS_SPACE, column_bytes, marked, span_hashes
+from lakecrawl.llm.workers import map_column
 
 ROWS_BYTES = 1 << 20
-CACHED_FRAGMENTS = 400_000
+CACHED_FRAGMENTS = 200_000
 JOINED_FRAGMENTS = 20_000
 SEPARATOR = "\uffff|cut|\uffff"
 #: How byte-level vocabularies split text into words before merging bytes.
@@ -203,7 +204,7 @@ def encode(text: Column, vocab: str) -> Column:
     their own ids. A null or empty text has no ids.
     """
 
-    return F.arrow_udf(lambda texts: encode_column(texts, vocab), "array<int>")(text)
+    return map_column(lambda texts: encode_column(texts, vocab), "array<int>", text)
 
 
 @functools.lru_cache(1)
@@ -234,7 +235,7 @@ def decode_column(column: pa.Array, vocab: str) -> pa.Array:
 def decode(ids: Column, vocab: str) -> Column:
     """The text of a column of token ids; bytes that form no character become U+FFFD."""
 
-    return F.arrow_udf(lambda column: decode_column(column, vocab), "string")(ids)
+    return map_column(lambda column: decode_column(column, vocab), "string", ids)
 
 
 def encode_documents(docs: DataFrame, vocab: str, text_col: str = "text") -> DataFrame:
@@ -248,6 +249,6 @@ def encode_documents(docs: DataFrame, vocab: str, text_col: str = "text") -> Dat
         ids = encode_column(texts, vocab)
         return pa.StructArray.from_arrays([ids, decode_column(ids, vocab)], ["ids", "decoded"])
 
-    coded = F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(F.col(text_col))
+    coded = map_column(both, "struct<ids:array<int>,decoded:string>", F.col(text_col))
     others = [c for c in docs.columns if c not in ("ids", "decoded")]
     return docs.select(*others, coded.alias("ids and text")).select(*others, "`ids and text`.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.scratch import materialize
 from lakecrawl.llm.words import column_bytes, ngrams, row_of, span_hashes, words
+from lakecrawl.llm.workers import map_batches
 
 SEED_WORDS = 3
 BLOCK_BYTES = 16 << 20
@@ -141,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "n"])
 
         found_in = np.zeros(len(items.seeds), np.int64)
-        for seed, n in texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").sum("n").collect():
+        for seed, n in map_batches(texts.select("text"), count, "seed long, n long").groupBy("seed").sum("n").collect():
             found_in[seed] = n
         rare = items.rarest(found_in)
 
@@ -153,7 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["doc_id", "item_id", "score"])
 
-        part = texts.mapInArrow(search, schema)
+        part = map_batches(texts, search, schema)
         leaks = part if leaks is None else leaks.unionByName(part)
     return leaks
 

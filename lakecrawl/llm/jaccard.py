@@ -14,6 +14,7 @@ from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.components import connected_components
 from lakecrawl.llm.scratch import materialize, sample_rows
 from lakecrawl.llm.words import column_bytes, mix, ngrams, row_of, span_hashes, words
+from lakecrawl.llm.workers import map_batches, release
 
 U = np.uint64
 WORDS = 5
@@ -71,7 +72,7 @@ def _frequent(docs: DataFrame, buckets: int, rows: int) -> np.ndarray:
         often = often[np.argsort(-n[often], kind="stable")][:MAX_FREQUENT]
         yield pa.RecordBatch.from_arrays([pa.array(keys[often].astype(np.int64)), pa.array(n[often])], ["gram", "n"])
 
-    found = sample_rows(docs, "doc_id", rows).select("text").mapInArrow(sampled, "gram long, n long").collect()
+    found = map_batches(sample_rows(docs, "doc_id", rows).select("text"), sampled, "gram long, n long").collect()
     return np.array([r.gram for r in sorted(found, key=lambda r: (r.n, r.gram))], U)
 
 
@@ -116,6 +117,7 @@ def repeated_shingles(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         """The shingles of one bucket that several documents hold, by slice again."""
+        release()
         rows = table.drop_columns("bucket").to_pylist()
         out = [tuple(r.values()) for r in rows if r["sizes"] is not None]
         rows = [r for r in rows if r["sizes"] is None]
@@ -154,7 +156,7 @@ def repeated_shingles(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
         return pa.Table.from_arrays([pa.array(ids), pa.array(n), lists, marks.cast(pa.list_(pa.int64()))], ["doc_id", "n", "terms", "marks"])
 
     packed = "slice long, doc_ids array<long>, sizes array<long>, place binary, keys binary"
-    dealt = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(deal, f"bucket long, {packed}")
+    dealt = map_batches(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), deal, f"bucket long, {packed}")
     met = dealt.groupBy("bucket").applyInArrow(meet, packed)
     return materialize(met.groupBy("slice").applyInArrow(assemble, "doc_id long, n long, terms array<long>, marks array<long>"), "shingles")
 
@@ -175,7 +177,7 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 shared[i] = np.count_nonzero(many[found] == few)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(1 - shared / (total - shared))], ["a", "b", "distance"])
 
-    return both.mapInArrow(probe, "a long, b long, distance double")
+    return map_batches(both, probe, "a long, b long, distance double")
 
 
 def near_duplicates(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:

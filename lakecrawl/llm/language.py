@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.scratch import materialize, sample_rows
 from lakecrawl.llm.words import column_bytes
+from lakecrawl.llm.workers import map_batches, map_column
 
 FEATURES = 1 << 15
 SAMPLE_ROWS = 4000
@@ -44,7 +45,7 @@ def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.n
         yield pa.RecordBatch.from_pydict({"lang": [*total], "counts": [x.astype("<i8").tobytes() for x in total.values()]}, pa.schema([("lang", pa.string()), ("counts", pa.binary())]))
 
     found: dict[str, np.ndarray] = {}
-    for lang, counts in chosen.mapInArrow(count, "lang string, counts binary").collect():
+    for lang, counts in map_batches(chosen, count, "lang string, counts binary").collect():
         found[lang] = found.get(lang, 0) + np.frombuffer(counts, "<i8")
     names = sorted(found)
     counts = np.array([found[x] for x in names], float).reshape(len(names), FEATURES)
@@ -58,7 +59,6 @@ def text_evidence(text: Column, model: np.ndarray) -> Column:
     ``TEXT_WEIGHT`` trigrams. A text under three bytes gives null.
     """
 
-    @F.arrow_udf("array<double>")
     def scores(texts: pa.Array) -> pa.Array:
         raw, offsets = column_bytes(texts)
         out = np.zeros((len(offsets) - 1, len(model)))
@@ -76,7 +76,7 @@ def text_evidence(text: Column, model: np.ndarray) -> Column:
         lists = pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), len(model)).cast(pa.list_(pa.float64())) if len(model) else pa.array([[]] * len(out), pa.list_(pa.float64()))
         return pc.if_else(pa.array(short), pa.scalar(None, lists.type), lists)
 
-    return scores(text)
+    return map_column(scores, "array<double>", text)
 
 
 def _smoothed(votes: Column, parent: Column) -> Column:

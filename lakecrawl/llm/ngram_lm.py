@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.scratch import materialize, sample_rows
 from lakecrawl.llm.words import column_bytes, mix, span_hashes, words
+from lakecrawl.llm.workers import map_batches, release
 
 U = np.uint64
 #: How many of a hash's 8 bytes are kept for a word and for the two words before it.
@@ -174,7 +175,7 @@ def _frequent(texts: DataFrame, buckets: int, rows: int) -> tuple[int, int, list
             often = often[np.argsort(-n[often], kind="stable")][:MAX_FREQUENT]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(often), depth)), pa.array(keys[often].view(np.int64))], ["depth", "gram"])
 
-    found = sample_rows(texts, "doc_id", rows).select("text").mapInArrow(sampled, "depth long, gram long").collect()
+    found = map_batches(sample_rows(texts, "doc_id", rows).select("text"), sampled, "depth long, gram long").collect()
     wanted = [np.sort(np.array([r.gram for r in found if r.depth == d], np.int64).view(U)) for d in (0, 1)]
 
     def count(batches):
@@ -191,7 +192,7 @@ def _frequent(texts: DataFrame, buckets: int, rows: int) -> tuple[int, int, list
         gram = np.concatenate([[tokens, docs], *totals])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(gram))), pa.array(gram)], ["i", "n"])
 
-    sums = {r.i: r.n for r in texts.where("train").select("text").mapInArrow(count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).collect()}
+    sums = {r.i: r.n for r in map_batches(texts.where("train").select("text"), count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).collect()}
     exact = [sums.get(i + 2, 0) for i in range(sum(map(len, wanted)))]
     cut = len(wanted[0])
     return sums.get(0, 0), sums.get(1, 0), [dict(zip(w.tolist(), c)) for w, c in zip(wanted, (exact[:cut], exact[cut:]))]
@@ -256,6 +257,7 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     packed = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in ("train", "place", "word", "runs", "near", "far"))])
 
     def score(table: pa.Table) -> pa.Table:
+        release()
         grams, texts_of, learn, ids = [], [], [], []
         for row in table.to_pylist():
             place = np.zeros((len(row["place"]) // 3, 4), np.uint8)
@@ -275,7 +277,7 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
         return pa.Table.from_arrays(columns, ["doc_id", *sum_names])
 
     sum_names = ("weight", "base", "known", "tokens", "texts", "vocabulary")
-    dealt = texts.mapInArrow(deal, "bucket long, doc_ids array<long>, train binary, place binary, word binary, runs binary, near binary, far binary")
+    dealt = map_batches(texts, deal, "bucket long, doc_ids array<long>, train binary, place binary, word binary, runs binary, near binary, far binary")
     parts = dealt.groupBy("bucket").applyInArrow(score, "doc_id long, " + ", ".join(f"{c} double" for c in sum_names))
     sums = materialize(parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sum_names]), "scores")
     distinct = (sums.agg(F.sum("vocabulary")).first()[0] or 0) + sum(n > 0 for n in known[0].values())

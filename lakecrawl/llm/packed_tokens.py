@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lakecrawl.llm.bpe import FragmentEncoder, byte_of_symbol, list_column, row_slices, split_at
 from lakecrawl.llm.scratch import materialize
 from lakecrawl.llm.words import IS_SPACE, column_bytes, marked
+from lakecrawl.llm.workers import map_batches, map_column
 from lakecrawl.session import work_dir
 
 MAGIC = b"WVMX0001"
@@ -201,7 +202,7 @@ def encode_words(text: Column, vocab: str, end_id: int) -> Column:
     is encoded once. A null or empty text has the end id alone.
     """
 
-    return F.arrow_udf(lambda texts: encode_words_column(texts, vocab, end_id), "array<int>")(text)
+    return map_column(lambda texts: encode_words_column(texts, vocab, end_id), "array<int>", text)
 
 
 def write_packed(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -243,7 +244,7 @@ def write_packed(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS)
         if held:
             yield close()
 
-    return materialize(ordered.mapInArrow(save, "path string, shard long, nth long, tokens long"), "packed-files")
+    return materialize(map_batches(ordered, save, "path string, shard long, nth long, tokens long"), "packed-files")
 
 
 def read_packed(files: DataFrame) -> DataFrame:
@@ -263,7 +264,7 @@ def read_packed(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc_ids, start + ends - sizes, sizes, sums)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = placed.repartition(max(1, files.count()), "path")
-    return spread.mapInArrow(load, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_batches(spread, load, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def pack_documents(docs: DataFrame, vocab: str, end_id: int = 1, folder: str | None = None) -> DataFrame:

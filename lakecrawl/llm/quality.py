@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.scratch import materialize
 from lakecrawl.llm.words import column_bytes, marked, mix, ngrams, row_of, span_hashes, words
+from lakecrawl.llm.workers import map_column
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -68,14 +69,13 @@ def text_counts(text: Column) -> Column:
     """Words, characters in words, symbols, lines that repeat an earlier one, and words
     inside 8-word runs that occur more than once. A null text counts as empty."""
 
-    @F.arrow_udf(f"struct<{','.join(f'{c}:long' for c in COUNTS)}>")
     def counts(texts: pa.Array) -> pa.Array:
         raw, offsets = column_bytes(texts)
         parts = [_counts(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in row_slices(offsets)]
         columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0)] * len(COUNTS)
         return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], list(COUNTS))
 
-    return counts(text)
+    return map_column(counts, f"struct<{','.join(f'{c}:long' for c in COUNTS)}>", text)
 
 
 @functools.cache
