@@ -37,9 +37,21 @@ def cell_kind(cell: Column) -> Column:
     )
 
 
-def is_json_object(line: Column) -> Column:
-    """True when a line holds one complete JSON object and nothing after it."""
-    return F.json_object_keys(line).isNotNull() & F.rtrim(line).endswith("}")
+def json_object_test(column: str) -> str:
+    """SQL that is true when a text column holds exactly one complete JSON object.
+
+    The text has to stay one value both as an array's only element and as an object's
+    only field, which rules out anything before or after it.
+    """
+    return (
+        f"coalesce(ltrim({column}) LIKE '{{%' AND json_array_length(concat('[', {column}, ']')) = 1"
+        f" AND size(json_object_keys(concat('{{\"r\":', {column}, '}}'))) = 1, false)"
+    )
+
+
+def is_json_object(column: str) -> Column:
+    """:func:`json_object_test` as a column."""
+    return F.expr(json_object_test(column))
 
 
 def _regex_escape(text: str) -> str:

@@ -23,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import CELL_BIGINT, CELL_DOUBLE, CELL_EMPTY, CELL_STRING, cell_kind, split_cells
+from lakecrawl.session import work_dir
 
 SUMMARY_COLUMNS = ["path", "etag", "col_path", "position", "kinds", "min_int", "max_int"]
 
 _CSV_KIND = {CELL_EMPTY: "empty", CELL_BIGINT: "bigint", CELL_DOUBLE: "double", CELL_STRING: "string"}
 
+KINDS = ("empty", "null", "boolean", "int", "bigint", "bigint_overflow", "double", "string", "object", "array")
+
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -133,20 +136,20 @@ def _children(level: DataFrame) -> DataFrame:
     )
 
 
-def json_file_summaries(records: DataFrame, max_depth: int = 32) -> DataFrame:
+def json_file_summaries(records: DataFrame) -> DataFrame:
     """Per json file version and field path: kinds, integer range, position.
 
     ``records`` holds ``(path, etag, line)`` for lines that are complete
     objects. Levels of nesting are expanded one at a time; each level is
-    summarised with a map-side combined aggregation, and only levels whose
-    summary shows objects or arrays are expanded further.
+    summarised with a map-side combined aggregation, and its objects and arrays
+    are written to shared storage, where the next level starts, at any depth.
     """
     level = records.select(
         "path", "etag", F.array().cast("array<string>").alias("col_path"),
         F.lit("object").alias("container"), F.col("line").alias("text"),
     )
     summaries = []
-    for _ in range(max_depth):
+    while True:
         kids = _children(level)
         summary = kids.groupBy("path", "etag", "col_path").agg(
             F.min("position").alias("position"),
@@ -155,10 +158,12 @@ def json_file_summaries(records: DataFrame, max_depth: int = 32) -> DataFrame:
             F.max("ival").alias("max_int"),
         )
         summaries.append(summary)
-        nested = kids.filter(F.col("container").isNotNull())
-        if nested.isEmpty():
+        deeper = work_dir(records.sparkSession, "json-level")
+        nested = kids.filter(F.col("container").isNotNull()).select("path", "etag", "col_path", "container", "text")
+        nested.write.parquet(deeper)
+        level = records.sparkSession.read.schema(nested.schema).parquet(deeper)
+        if level.isEmpty():
             break
-        level = nested.select("path", "etag", "col_path", "container", "text")
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -170,7 +175,7 @@ def merge_summaries(summaries: DataFrame, file_tables: DataFrame) -> DataFrame:
     joined = summaries.join(file_tables.select("path", "etag", "table_name", "classification"), ["path", "etag"])
     return joined.groupBy("table_name", "classification", "col_path").agg(
         F.min("position").alias("position"),
-        F.array_distinct(F.flatten(F.collect_list("kinds"))).alias("kinds"),
+        F.array_compact(F.array(*[F.max(F.when(F.array_contains("kinds", k), F.lit(k))) for k in KINDS])).alias("kinds"),
         F.min("min_int").alias("min_int"),
         F.max("max_int").alias("max_int"),
     )

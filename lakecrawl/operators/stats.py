@@ -1,4 +1,4 @@
-"""Table statistics: exact from a crawl, or estimated from the head of each file."""
+"""Table statistics: exact from a crawl, or estimated from a part of each file."""
 
 from __future__ import annotations
 
@@ -18,12 +18,11 @@ def table_stats(tables: DataFrame) -> DataFrame:
     return tables.select("table_name", "record_count", "avg_record_size")
 
 
-def estimate_table_stats(files: DataFrame, lines: DataFrame, sample_lines: int = 1000) -> DataFrame:
+def estimate_table_stats(files: DataFrame, lines: DataFrame, every: int = 2) -> DataFrame:
     """Estimated record count and average record size per table.
 
-    As crawlers do for very large tables, only the first ``sample_lines``
-    lines of each file are read (a filter on ``line_no`` that the Parquet
-    scan can push down). The sample gives bytes per record, which scales
+    As crawlers do for very large tables, only one record line in ``every`` is
+    parsed, evenly through each file from its first record on. The sample gives bytes per record, which scales
     the table's total data bytes (known from the listing) to a record count.
     ``files`` is a crawl's file table with ``table_name``.
     """
@@ -32,12 +31,11 @@ def estimate_table_stats(files: DataFrame, lines: DataFrame, sample_lines: int =
         F.when(F.col("classification") == "csv", F.size(F.split("header", ",", -1))).alias("n_header"),
         "size_bytes", "header_bytes",
     )
-    head = lines.filter(F.col("line_no") <= sample_lines).join(
-        tagged.select("path", "etag", "table_name", "classification", "n_header"), ["path", "etag"]
-    )
-    body = head.filter((F.col("classification") == "json") | (F.col("line_no") > 1))
+    tagged_lines = lines.join(tagged.select("path", "etag", "table_name", "classification", "n_header"), ["path", "etag"])
+    first = F.when(F.col("classification") == "json", 1).otherwise(2)
+    body = tagged_lines.filter((F.col("line_no") >= first) & ((F.col("line_no") - first) % every == 0))
     is_record = F.when(F.col("classification") == "csv", cell_count(F.col("line")) == F.col("n_header")).otherwise(
-        is_json_object(F.col("line"))
+        is_json_object("line")
     )
     sample = body.groupBy("table_name").agg(
         F.sum(is_record.cast("long")).alias("s_records"),

@@ -21,9 +21,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecrawl.functions.cells import json_object_test
 from lakecrawl.plans.crawl import CrawlResult
 
 RAW_SUFFIX = "_raw"
+#: Reader options that give each line of a CSV file but its first as one text column.
+WHOLE_LINES = {"header": "true", "sep": "\x01\x02", "quote": "", "escape": "", "maxCharsPerColumn": "-1"}
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -81,14 +86,14 @@ def _view_sql(d: dict, raw: str) -> str:
             f"try_cast(nullif(_c[{c.position - 1}], '') AS {c.data_type}) AS {_q(c.column_name)}" for c in cols
         )
         return (
-            f"SELECT {exprs} FROM (SELECT split(value, ',', -1) AS _c FROM {raw} "
-            f"WHERE value != {_lit(d['header'])}) WHERE size(_c) = {n}"
+            f"SELECT {exprs} FROM (SELECT split(value, ',', -1) AS _c FROM {raw}) "
+            f"WHERE size(_c) = {n}"
         )
     struct = "struct<" + ",".join(f"{_q(c.column_name)}:{c.data_type}" for c in cols) + ">"
     exprs = ", ".join(f"_r.{_q(c.column_name)} AS {_q(c.column_name)}" for c in cols)
     return (
         f"SELECT {exprs} FROM (SELECT from_json(value, {_lit(struct)}) AS _r FROM {raw} "
-        f"WHERE json_object_keys(value) IS NOT NULL AND rtrim(value) LIKE '%}}')"
+        f"WHERE {json_object_test('value')})"
     )
 
 
@@ -101,7 +106,8 @@ def definition(d: dict, location: str) -> str:
 
 
 def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at: str) -> None:
-    options = {"wholetext": "false", "lineSep": "\n"}
+    csv = d["classification"] == "csv"
+    options = {"lineSep": "\n"} | (WHOLE_LINES if csv else {"wholetext": "false"})
     if d["names"]:
         options["pathGlobFilter"] = "{" + ",".join(_glob_escape(n) for n in d["names"]) + "}"
     opts = ", ".join(f"{_q(k)} {_lit(v)}" for k, v in options.items())
@@ -119,7 +125,7 @@ def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at:
     tprops = ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in props.items())
     raw = f"{_q(database + RAW_SUFFIX)}.{_q(d['table_name'])}"
     spark.sql(f"DROP TABLE IF EXISTS {raw}")
-    spark.sql(f"CREATE TABLE {raw} (value string) USING text OPTIONS ({opts}) LOCATION {_lit(location)}")
+    spark.sql(f"CREATE TABLE {raw} (value string) USING {'csv' if csv else 'text'} OPTIONS ({opts}) LOCATION {_lit(location)}")
     spark.sql(
         f"CREATE OR REPLACE VIEW {_q(database)}.{_q(d['table_name'])} TBLPROPERTIES ({tprops}) AS {_view_sql(d, raw)}"
     )
@@ -137,7 +143,8 @@ def register_crawl(
 
     A table already registered is left as it is unless named in ``replace``
     or its definition (location, files, header, schema) differs from the
-    crawl's, in which case it is registered again; files are never touched. Tables named in ``deprecate`` stay registered and are
+    crawl's, in which case it is registered again; files are never touched. A table
+    that returns loses its deprecated mark. Tables named in ``deprecate`` stay registered and are
     marked ``deprecated`` in their properties. Safe to rerun. Returns
     ``(table_name, updated_at)`` for every table of the database.
     """
@@ -158,6 +165,10 @@ def register_crawl(
             existing.discard(name)
         if name not in existing:
             _create(spark, database, d, root, now)
+        elif props.get("deprecated") == "true" and name not in deprecate:
+            spark.sql(
+                f"ALTER VIEW {_q(database)}.{_q(name)} SET TBLPROPERTIES ('deprecated' = 'false', 'updated_at' = {_lit(now)})"
+            )
     for name in deprecate & existing:
         spark.sql(
             f"ALTER VIEW {_q(database)}.{_q(name)} SET TBLPROPERTIES ('deprecated' = 'true', 'updated_at' = {_lit(now)})"

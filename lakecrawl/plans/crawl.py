@@ -68,7 +68,7 @@ def crawl_files(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     tagged = lines.join(info.filter(F.col("classification") != "unknown"), ["path", "etag"])
     is_record = (
         F.when(F.col("classification") == "csv", (F.col("line_no") > 1) & (cell_count(F.col("line")) == F.col("n_header")))
-        .otherwise(is_json_object(F.col("line")))
+        .otherwise(is_json_object("line"))
     )
     tagged = tagged.withColumn("is_record", is_record)
     counts = tagged.groupBy("path", "etag").agg(

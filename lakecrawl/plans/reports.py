@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import cell_count, is_json_object
 from lakecrawl.functions.json_text import array_to_json
-from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats
+from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats, history
 from lakecrawl.operators.mapping import apply_mapping, default_mapping, mapping_entries, validate_mappings
 from lakecrawl.plans.crawl import CrawlResult, crawl, crawl_files, crawl_report
 from lakecrawl.session import read_table, work_dir
@@ -129,9 +129,33 @@ def _classified_lines(spark: SparkSession, tables_dir: str, crawl_no: int, class
     return _lines(spark, tables_dir).join(files, ["path", "etag"])
 
 
-def quarantine_bad_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crawl-1 csv data lines whose cell count differs from their header's."""
-    lines = _classified_lines(spark, tables_dir, 1, "csv").filter(F.col("line_no") > 1)
+def table_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each table's record count and average record size at both crawls."""
+    at = [crawl_tables(spark, tables_dir, n).tables.select("table_name", F.col("record_count").alias(f"record_count_{n}"), F.col("avg_record_size").alias(f"avg_record_size_{n}")) for n in (1, 2)]
+    return at[0].join(at[1], "table_name", "full").select("table_name", "record_count_1", "record_count_2", "avg_record_size_1", "avg_record_size_2")
+
+
+def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's weather per day, with repeated and re-sent readings counted once."""
+    return history.daily_weather(read_table(spark, tables_dir, "weather_readings"))
+
+
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each incident, written as a table and read back."""
+    versions = history.record_history(read_table(spark, tables_dir, "crash_incidents"), "tamainid")
+    out = work_dir(spark, "incident-history")
+    versions.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def quarantine_bad_csv_lines_crawl2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl-2 csv data lines whose cell count differs from their own file's header."""
+    return quarantine_bad_csv_lines(spark, tables_dir, 2)
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, tables_dir: str, crawl_no: int = 1) -> DataFrame:
+    """Csv data lines of a crawl whose cell count differs from their header's."""
+    lines = _classified_lines(spark, tables_dir, crawl_no, "csv").filter(F.col("line_no") > 1)
     checked = lines.select(
         "path", "line_no", "line",
         cell_count(F.col("line")).cast("int").alias("n_cells"),
@@ -143,7 +167,7 @@ def quarantine_bad_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty lines of crawl-2 json files that are not one complete JSON object."""
     lines = _classified_lines(spark, tables_dir, 2, "json")
-    return lines.filter((F.col("line") != "") & ~is_json_object(F.col("line"))).select("path", "line_no", "line")
+    return lines.filter((F.col("line") != "") & ~is_json_object("line")).select("path", "line_no", "line")
 
 
 def incidents_schema(spark: SparkSession, tables_dir: str):
@@ -187,8 +211,7 @@ def routing_rules(spark: SparkSession, tables_dir: str) -> list[tuple[int, str,
 
 def inbox_files(spark: SparkSession, tables_dir: str, crawl_no: int = 1) -> DataFrame:
     """Data files directly in the flat upload folder."""
-    files = _listing(spark, tables_dir, crawl_no).filter(F.col("path").rlike(r"^landing/inbox/[^/]+$"))
-    return discovery.data_files(files)
+    return _listing(spark, tables_dir, crawl_no).filter(F.col("path").rlike(r"^landing/inbox/[^/_][^/]*$"))
 
 
 def route_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,10 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Only an unquoted empty cell is null when read, so no text may stand for null.
 CSV_READ_OPTIONS = {
+    "nullValue": "\x00null\x00",
+    "emptyValue": "",
     "header": "true",
     "sep": ",",
     "quote": '"',

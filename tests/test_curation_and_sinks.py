@@ -44,7 +44,6 @@ def test_csv_round_trip_keeps_text(spark):
 
 
 
-@pytest.mark.xfail(reason="Spark's CSV reader returns null for a quoted empty string when nulls are empty cells")
 def test_csv_round_trip_keeps_empty_string(spark):
     df = spark.createDataFrame([("", 1)], "a string, b int")
     out = work_dir(spark, "round-trip-empty")

@@ -36,7 +36,7 @@ def test_cell_kinds(spark):
 def test_json_object_lines(spark):
     lines = ['{"a": 1}', '{"a": 1, "b"', "[1, 2]", "", '{"a": {"b": [1]}}', '{"a":1} x', "null"]
     df = spark.createDataFrame([(x,) for x in lines], "l string")
-    got = [r[0] for r in df.select(is_json_object(F.col("l"))).collect()]
+    got = [r[0] for r in df.select(is_json_object("l")).collect()]
     assert got == [True, False, False, False, True, False, False]
 
 
