@@ -171,9 +171,14 @@ def json_file_summaries(records: DataFrame) -> DataFrame:
 
 
 def merge_summaries(summaries: DataFrame, file_tables: DataFrame) -> DataFrame:
-    """Merge file summaries into one row per table and column path."""
+    """Merge file summaries into one row per table and column path.
+
+    CSV columns are told apart by position too, so that two cells of a header
+    with the same name stay two columns.
+    """
     joined = summaries.join(file_tables.select("path", "etag", "table_name", "classification"), ["path", "etag"])
-    return joined.groupBy("table_name", "classification", "col_path").agg(
+    cell = F.when(F.col("classification") == "csv", F.col("position")).alias("cell")
+    return joined.groupBy("table_name", "classification", "col_path", cell).agg(
         F.min("position").alias("position"),
         F.array_compact(F.array(*[F.max(F.when(F.array_contains("kinds", k), F.lit(k))) for k in KINDS])).alias("kinds"),
         F.min("min_int").alias("min_int"),
@@ -188,7 +193,13 @@ def _csv_type(kinds: set[str]) -> str:
     return "string"
 
 
-def _json_type(node: dict) -> str:
+def quote_name(name: str) -> str:
+    """A name as SQL reads it, whatever signs it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _json_type(node: dict, written=str) -> str:
+    """The type of a merged JSON value; ``written`` gives the form of field names."""
     kinds = set(node["kinds"]) - {"null"}
     if not kinds:
         return "string"
@@ -204,35 +215,34 @@ def _json_type(node: dict) -> str:
         fields = sorted(node["children"].items(), key=lambda kv: (kv[1]["position"], kv[0]))
         if not fields:
             return "struct<>"
-        return "struct<" + ",".join(f"{name}:{_json_type(child)}" for name, child in fields) + ">"
+        return "struct<" + ",".join(f"{written(name)}:{_json_type(child, written)}" for name, child in fields) + ">"
     if kind == "array":
         elem = node["children"].get("[]")
-        return "array<" + (_json_type(elem) if elem else "string") + ">"
+        return "array<" + (_json_type(elem, written) if elem else "string") + ">"
     return kind
 
 
-def assemble_columns(merged_rows: list) -> list[tuple[str, int, str, str]]:
-    """``(table_name, position, column_name, data_type)`` from merged rows.
+def assemble_columns(merged_rows: list) -> list[tuple[str, int, str, str, str]]:
+    """``(table_name, position, column_name, data_type, sql_type)`` from merged rows.
+
+    ``data_type`` names nested fields plainly, ``sql_type`` in quotes.
 
     ``merged_rows`` are the collected rows of :func:`merge_summaries`: one per
     table and column path, so their number is the size of the schemas.
     """
+    out = []
     trees: dict[str, dict] = {}
-    classes: dict[str, str] = {}
     for r in merged_rows:
-        classes[r["table_name"]] = r["classification"]
-        root = trees.setdefault(r["table_name"], {"children": {}})
-        node = root
+        if r["classification"] == "csv":
+            dtype = _csv_type(set(r["kinds"]))
+            out.append((r["table_name"], r["position"], r["col_path"][0], dtype, dtype))
+            continue
+        node = trees.setdefault(r["table_name"], {"children": {}})
         for step in r["col_path"]:
             node = node["children"].setdefault(step, {"children": {}, "kinds": [], "position": 0, "min_int": None, "max_int": None})
         node.update(kinds=r["kinds"], position=r["position"], min_int=r["min_int"], max_int=r["max_int"])
-    out = []
     for table, root in trees.items():
         fields = sorted(root["children"].items(), key=lambda kv: (kv[1]["position"], kv[0]))
         for i, (name, node) in enumerate(fields, start=1):
-            if classes[table] == "csv":
-                dtype = _csv_type(set(node["kinds"]))
-            else:
-                dtype = _json_type(node)
-            out.append((table, i, name, dtype))
+            out.append((table, i, name, _json_type(node), _json_type(node, quote_name)))
     return out

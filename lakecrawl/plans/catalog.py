@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import json_object_test
+from lakecrawl.operators.inference import quote_name
 from lakecrawl.plans.crawl import CrawlResult
 
 RAW_SUFFIX = "_raw"
@@ -29,10 +30,6 @@ RAW_SUFFIX = "_raw"
 WHOLE_LINES = {"header": "true", "sep": "\x01\x02", "quote": "", "escape": "", "maxCharsPerColumn": "-1"}
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -44,7 +41,10 @@ def _glob_escape(name: str) -> str:
 def table_definitions(result: CrawlResult) -> list[dict]:
     """Per table: name, format, folder, DDL schema, file names when the folder
     is shared, and the statistics to record. One entry per table and column
-    reaches the driver; file names only for tables in shared folders."""
+    reaches the driver; file names only for tables in shared folders.
+
+    Tables with two columns of one name, ignoring case, are left out: no query
+    could tell these columns apart."""
     files = result.files.filter(F.col("classification").isNotNull())
     shared = (
         files.groupBy("folder")
@@ -59,7 +59,7 @@ def table_definitions(result: CrawlResult) -> list[dict]:
         .agg(F.sort_array(F.collect_list(F.regexp_extract("path", r"([^/]*)$", 1))).alias("names"))
     )
     cols = result.columns.groupBy("table_name").agg(
-        F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type"))).alias("cols")
+        F.sort_array(F.collect_list(F.struct("position", "column_name", "sql_type"))).alias("cols")
     )
     rows = (
         result.tables.select("table_name", "classification", "folder", "record_count", "avg_record_size", "file_count", "header")
@@ -69,7 +69,9 @@ def table_definitions(result: CrawlResult) -> list[dict]:
     )
     out = []
     for r in rows:
-        schema = ", ".join(f"{_q(c.column_name)} {c.data_type}" for c in (r.cols or []))
+        if len({c.column_name.lower() for c in r.cols or []}) < len(r.cols or []):
+            continue
+        schema = ", ".join(f"{quote_name(c.column_name)} {c.sql_type}" for c in (r.cols or []))
         out.append(dict(
             table_name=r.table_name, classification=r.classification, folder=r.folder, schema=schema,
             names=r.names, record_count=r.record_count, avg_record_size=r.avg_record_size,
@@ -83,14 +85,14 @@ def _view_sql(d: dict, raw: str) -> str:
     if d["classification"] == "csv":
         n = len(d["header"].split(","))
         exprs = ", ".join(
-            f"try_cast(nullif(_c[{c.position - 1}], '') AS {c.data_type}) AS {_q(c.column_name)}" for c in cols
+            f"try_cast(nullif(_c[{c.position - 1}], '') AS {c.sql_type}) AS {quote_name(c.column_name)}" for c in cols
         )
         return (
             f"SELECT {exprs} FROM (SELECT split(value, ',', -1) AS _c FROM {raw}) "
             f"WHERE size(_c) = {n}"
         )
-    struct = "struct<" + ",".join(f"{_q(c.column_name)}:{c.data_type}" for c in cols) + ">"
-    exprs = ", ".join(f"_r.{_q(c.column_name)} AS {_q(c.column_name)}" for c in cols)
+    struct = "struct<" + ",".join(f"{quote_name(c.column_name)}:{c.sql_type}" for c in cols) + ">"
+    exprs = ", ".join(f"_r.{quote_name(c.column_name)} AS {quote_name(c.column_name)}" for c in cols)
     return (
         f"SELECT {exprs} FROM (SELECT from_json(value, {_lit(struct)}) AS _r FROM {raw} "
         f"WHERE {json_object_test('value')})"
@@ -110,7 +112,7 @@ def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at:
     options = {"lineSep": "\n"} | (WHOLE_LINES if csv else {"wholetext": "false"})
     if d["names"]:
         options["pathGlobFilter"] = "{" + ",".join(_glob_escape(n) for n in d["names"]) + "}"
-    opts = ", ".join(f"{_q(k)} {_lit(v)}" for k, v in options.items())
+    opts = ", ".join(f"{quote_name(k)} {_lit(v)}" for k, v in options.items())
     props = {
         "classification": d["classification"],
         "record_count": str(d["record_count"]),
@@ -123,11 +125,11 @@ def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at:
     location = f"{root.rstrip('/')}/{d['folder']}"
     props["definition"] = definition(d, location)
     tprops = ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in props.items())
-    raw = f"{_q(database + RAW_SUFFIX)}.{_q(d['table_name'])}"
+    raw = f"{quote_name(database + RAW_SUFFIX)}.{quote_name(d['table_name'])}"
     spark.sql(f"DROP TABLE IF EXISTS {raw}")
     spark.sql(f"CREATE TABLE {raw} (value string) USING {'csv' if csv else 'text'} OPTIONS ({opts}) LOCATION {_lit(location)}")
     spark.sql(
-        f"CREATE OR REPLACE VIEW {_q(database)}.{_q(d['table_name'])} TBLPROPERTIES ({tprops}) AS {_view_sql(d, raw)}"
+        f"CREATE OR REPLACE VIEW {quote_name(database)}.{quote_name(d['table_name'])} TBLPROPERTIES ({tprops}) AS {_view_sql(d, raw)}"
     )
 
 
@@ -150,28 +152,28 @@ def register_crawl(
     """
     replace = replace or set()
     deprecate = deprecate or set()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database + RAW_SUFFIX)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database + RAW_SUFFIX)}")
     now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
     existing = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     for d in table_definitions(result):
         name = d["table_name"]
         stale = False
         if name in existing:
-            props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(database)}.{_q(name)}").collect()}
+            props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(database)}.{quote_name(name)}").collect()}
             stale = props.get("definition") != definition(d, f"{root.rstrip('/')}/{d['folder']}")
         if name in existing and (name in replace or stale):
-            spark.sql(f"DROP VIEW {_q(database)}.{_q(name)}")
+            spark.sql(f"DROP VIEW {quote_name(database)}.{quote_name(name)}")
             existing.discard(name)
         if name not in existing:
             _create(spark, database, d, root, now)
         elif props.get("deprecated") == "true" and name not in deprecate:
             spark.sql(
-                f"ALTER VIEW {_q(database)}.{_q(name)} SET TBLPROPERTIES ('deprecated' = 'false', 'updated_at' = {_lit(now)})"
+                f"ALTER VIEW {quote_name(database)}.{quote_name(name)} SET TBLPROPERTIES ('deprecated' = 'false', 'updated_at' = {_lit(now)})"
             )
     for name in deprecate & existing:
         spark.sql(
-            f"ALTER VIEW {_q(database)}.{_q(name)} SET TBLPROPERTIES ('deprecated' = 'true', 'updated_at' = {_lit(now)})"
+            f"ALTER VIEW {quote_name(database)}.{quote_name(name)} SET TBLPROPERTIES ('deprecated' = 'true', 'updated_at' = {_lit(now)})"
         )
     return catalog_tables(spark, database)
 
@@ -182,7 +184,7 @@ def catalog_tables(spark: SparkSession, database: str) -> DataFrame:
     for t in spark.catalog.listTables(database):
         if t.isTemporary:
             continue
-        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(database)}.{_q(t.name)}").collect()}
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(database)}.{quote_name(t.name)}").collect()}
         rows.append((t.name, props.get("updated_at"), props.get("deprecated") == "true"))
     df = spark.createDataFrame(rows, "table_name string, updated_at string, deprecated boolean")
     return df.withColumn("updated_at", F.to_timestamp("updated_at"))
@@ -194,17 +196,17 @@ def register_files_table(
 ) -> None:
     """Register an external ``csv`` or ``json`` table over a folder of files
     (at any depth) with a fixed schema and reader options."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {_q(database)}.{_q(table)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(database)}.{quote_name(table)}")
     opts = {"recursiveFileLookup": "true"}
     opts.update(options or {})
-    text = ", ".join(f"{_q(k)} {_lit(v)}" for k, v in opts.items())
+    text = ", ".join(f"{quote_name(k)} {_lit(v)}" for k, v in opts.items())
     spark.sql(
-        f"CREATE TABLE {_q(database)}.{_q(table)} ({schema_ddl}) USING {fmt} OPTIONS ({text}) LOCATION {_lit(location)}"
+        f"CREATE TABLE {quote_name(database)}.{quote_name(table)} ({schema_ddl}) USING {fmt} OPTIONS ({text}) LOCATION {_lit(location)}"
     )
 
 
 def schema_ddl(fields) -> str:
     """A DDL column list from ``(name, spark_type_name)`` pairs."""
-    return ", ".join(f"{_q(n)} {t}" for n, t in fields)
+    return ", ".join(f"{quote_name(n)} {t}" for n, t in fields)

@@ -115,7 +115,7 @@ def build_tables(spark: SparkSession, files: DataFrame, summaries: DataFrame, ro
     merged = merge_summaries(summaries, file_tables).collect()
     column_rows = assemble_columns(merged)
     columns = spark.createDataFrame(
-        column_rows, "table_name string, position int, column_name string, data_type string"
+        column_rows, "table_name string, position int, column_name string, data_type string, sql_type string"
     )
     counts = columns.groupBy("table_name").agg(F.count(F.lit(1)).cast("int").alias("column_count"))
     tables = tables.join(counts, "table_name", "left").withColumn(

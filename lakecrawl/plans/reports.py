@@ -17,6 +17,7 @@ from lakecrawl.functions.json_text import array_to_json
 from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats, history
 from lakecrawl.operators.mapping import apply_mapping, default_mapping, mapping_entries, validate_mappings
 from lakecrawl.plans.crawl import CrawlResult, crawl, crawl_files, crawl_report
+from lakecrawl.plans.incremental import csv_rows_by_header, json_rows_by_name
 from lakecrawl.session import read_table, work_dir
 from lakecrawl.sinks.csv import read_csv, rename_dotted, write_csv
 
@@ -68,7 +69,7 @@ def lowercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _columns_of(spark: SparkSession, tables_dir: str, classification: str) -> DataFrame:
     result = crawl_tables(spark, tables_dir, 1)
     kinds = result.tables.filter(F.col("classification") == classification).select("table_name")
-    return result.columns.join(kinds, "table_name", "left_semi")
+    return result.columns.join(kinds, "table_name", "left_semi").drop("sql_type")
 
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def infer_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_catalog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names and types of every crawl-1 table, in order."""
-    return crawl_tables(spark, tables_dir, 1).columns
+    return crawl_tables(spark, tables_dir, 1).columns.drop("sql_type")
 
 
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,26 +149,47 @@ def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _set_aside(bad: DataFrame, good: DataFrame) -> DataFrame:
+    """Write the good rows as CSV and the bad lines as a quarantine table, read back."""
+    spark = bad.sparkSession
+    write_csv(good, work_dir(spark, "converted-csv"))
+    out = work_dir(spark, "quarantine")
+    bad.write.parquet(out)
+    return spark.read.schema(bad.schema).parquet(out)
+
+
 def quarantine_bad_csv_lines_crawl2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl-2 csv data lines whose cell count differs from their own file's header."""
     return quarantine_bad_csv_lines(spark, tables_dir, 2)
 
 
 def quarantine_bad_csv_lines(spark: SparkSession, tables_dir: str, crawl_no: int = 1) -> DataFrame:
-    """Csv data lines of a crawl whose cell count differs from their header's."""
-    lines = _classified_lines(spark, tables_dir, crawl_no, "csv").filter(F.col("line_no") > 1)
-    checked = lines.select(
+    """Csv data lines of a crawl whose cell count differs from their header's.
+
+    The other lines of weather files (those whose header has every column that the
+    weather mapping reads) are converted with that mapping.
+    """
+    lines = _classified_lines(spark, tables_dir, crawl_no, "csv")
+    entries = mapping_entries(read_table(spark, tables_dir, "column_mappings"), "weather")
+    needed = F.array(*[F.lit(e.source_path.lower()) for e in entries])
+    weather = lines.filter(F.size(F.array_except(needed, F.split(F.lower("header"), ","))) == 0)
+    checked = lines.filter(F.col("line_no") > 1).select(
         "path", "line_no", "line",
         cell_count(F.col("line")).cast("int").alias("n_cells"),
         cell_count(F.col("header")).cast("int").alias("n_header"),
     )
-    return checked.filter(F.col("n_cells") != F.col("n_header"))
+    return _set_aside(checked.filter(F.col("n_cells") != F.col("n_header")), csv_rows_by_header(weather, entries))
 
 
 def quarantine_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-empty lines of crawl-2 json files that are not one complete JSON object."""
+    """Non-empty lines of crawl-2 json files that are not one complete JSON object.
+
+    The complete objects are converted with the incidents mapping.
+    """
     lines = _classified_lines(spark, tables_dir, 2, "json")
-    return lines.filter((F.col("line") != "") & ~is_json_object("line")).select("path", "line_no", "line")
+    entries = mapping_entries(read_table(spark, tables_dir, "column_mappings"), "incidents")
+    bad = lines.filter((F.col("line") != "") & ~is_json_object("line")).select("path", "line_no", "line")
+    return _set_aside(bad, json_rows_by_name(lines, entries))
 
 
 def incidents_schema(spark: SparkSession, tables_dir: str):

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lakecrawl.plans.catalog import catalog_tables
 from lakecrawl.plans.crawl import crawl, crawl_incremental, crawl_report
+from lakecrawl.plans.landing import convert_all_tables, crawl_into_catalog
 from lakecrawl.operators.schema_changes import recrawl_status, schema_changes
 
 T0 = dt.datetime(2019, 1, 1)
@@ -50,7 +52,6 @@ def result(spark):
 def test_tables_and_names(result):
     res, _, _ = result
     rows = {r.table_name: r for r in crawl_report(res).collect()}
-    assert set(rows) == {"landing_w_" + x for x in []} | set(rows)
     names = sorted(rows)
     assert "landing_deep_x_y" in names and "landing_j" in names
     w = [n for n in names if n.startswith("landing_w_")]
@@ -98,3 +99,23 @@ def test_incremental_recrawl_equals_full(spark, result):
     assert status["landing_deep_x_y"][2] is True
     changes = schema_changes(res.columns, full.columns).collect()
     assert all(c.change in ("added", "removed", "retyped") for c in changes)
+
+
+def test_awkward_names(spark, tmp_path):
+    """Colliding headers keep their columns but aren't registered; nested names may hold signs."""
+    files = {
+        "landing/twice/a.csv": "Id,x,ID\n1,y,2.5\n",
+        "landing/signs/a.json": '{"id": 1, "at": {"@ts": 5, "my-key": ["a"]}}\n',
+    }
+    for path, text in files.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(text)
+    listing, lines = tree(spark, files)
+    result = crawl_into_catalog(spark, listing, lines, str(tmp_path), "awkward")
+    columns = result.columns.filter("table_name = 'landing_twice'").orderBy("position").collect()
+    assert [(c.column_name, c.data_type) for c in columns] == [("id", "bigint"), ("x", "string"), ("id", "double")]
+    assert [r.table_name for r in catalog_tables(spark, "awkward").collect()] == ["landing_signs"]
+    assert result.columns.filter("column_name = 'at'").first().data_type == "struct<@ts:int,my-key:array<string>>"
+    assert spark.table("awkward.landing_signs").first().asDict(recursive=True) == {"id": 1, "at": {"@ts": 5, "my-key": ["a"]}}
+    done = convert_all_tables(spark, result, lines, "awkward", str(tmp_path / "csv"), str(tmp_path / "bad")).collect()
+    assert [(r.table_name, r.rows_written, r.rows_quarantined) for r in done] == [("landing_signs", 1, 0)]
