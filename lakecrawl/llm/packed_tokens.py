@@ -14,23 +14,26 @@ import os
 import posixpath
 import uuid
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import FragmentEncoder, byte_of_symbol, list_column, row_slices, split_at
 from lakecrawl.llm.scratch import materialize
 from lakecrawl.llm.words import IS_SPACE, column_bytes, marked
-from lakecrawl.llm.workers import map_batches, map_column
+from lakecrawl.llm.workers import map_batches
 from lakecrawl.session import work_dir
 
 MAGIC = b"WVMX0001"
 BLOCK = 512
 SHARD_TOKENS = 1 << 22
+#: About how many bytes of text a token stands for; it only sets the number of partitions.
+TOKEN_BYTES = 4
 #: How the vocabulary splits lower-case text, and words that need no Unicode rules beforehand.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 PLAIN = "[!-~\u00a1-\u012f\u0131-\u017f]*"
@@ -176,7 +179,12 @@ def word_encoder(vocab: str) -> FragmentEncoder:
 
 
 def encode_words_column(texts: pa.Array, vocab: str, end_id: int) -> pa.Array:
-    """The token ids of each text of an Arrow column; see :func:`encode_words`."""
+    """Token ids of an Arrow column of texts, for a tokenizer that drops white space, each
+    text followed by ``end_id``.
+
+    Such a tokenizer never joins characters across white space, so each distinct word
+    is encoded once. A null or empty text has the end id alone.
+    """
     encoder = word_encoder(vocab)
     raw, offsets = column_bytes(texts)
     parts, row_ends, total = [], [], 0
@@ -195,26 +203,18 @@ def encode_words_column(texts: pa.Array, vocab: str, end_id: int) -> pa.Array:
     return list_column(np.concatenate([np.zeros(0, np.int32), *parts]), np.concatenate([np.zeros(0, np.int64), *row_ends]))
 
 
-def encode_words(text: Column, vocab: str, end_id: int) -> Column:
-    """Token ids for a tokenizer that drops white space, plus ``end_id``.
-
-    Such a tokenizer never joins characters across white space, so each distinct word
-    is encoded once. A null or empty text has the end id alone.
-    """
-
-    return map_column(lambda texts: encode_words_column(texts, vocab, end_id), "array<int>", text)
-
-
-def write_packed(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """Write ``doc_id`` and ``ids`` as packed files in ascending order of doc_id.
+def write_packed(docs: DataFrame, encode: Callable[[pa.Array], pa.Array], folder: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Write the token ids of ``doc_id`` and ``text`` as packed files in ascending order of doc_id.
 
-    Documents are range-partitioned and sorted by id; a file closes once it has
-    ``shard_tokens`` tokens, so memory is bounded, and a document stays whole. Each
-    file appears under its final name only when complete, so a task can run again.
-    Returns one row per file: path, shard, nth, tokens.
+    Documents are range-partitioned and sorted by id, and ``encode`` turns their texts
+    into lists of ids in the task that writes them, since texts take less room in a
+    shuffle than ids. A file closes once it has ``shard_tokens`` tokens, so memory is
+    bounded, and a document stays whole. Each file appears under its final name only
+    when complete, so a task can run again. Returns one row per file: path, shard, nth,
+    tokens.
     """
-    total = docs.agg(F.sum(F.size("ids"))).first()[0] or 0
-    ordered = docs.select("doc_id", "ids").repartitionByRange(int(total // shard_tokens) + 1, "doc_id").sortWithinPartitions("doc_id")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ordered = docs.select("doc_id", "text").repartitionByRange(int(size // (TOKEN_BYTES * shard_tokens)) + 1, "doc_id").sortWithinPartitions("doc_id")
 
     def save(batches):
         store, root = fs.FileSystem.from_uri(folder)
@@ -232,7 +232,7 @@ def write_packed(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS)
 
         schema = pa.schema([("path", pa.string()), ("shard", pa.int64()), ("nth", pa.int64()), ("tokens", pa.int64())])
         for batch in batches:
-            ids, lists = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            ids, lists = batch.column(0).to_numpy(zero_copy_only=False), encode(batch.column(1))
             at = lists.offsets.to_numpy().astype(np.int64)
             values = lists.values.to_numpy(zero_copy_only=False)
             for low, high in row_slices(at, shard_tokens // 4):
@@ -272,5 +272,5 @@ def pack_documents(docs: DataFrame, vocab: str, end_id: int = 1, folder: str | N
 
     ``docs`` has doc_id and text. Rows with the same doc_id follow each other.
     """
-    ids = materialize(docs.select("doc_id", encode_words(F.col("text"), vocab, end_id).alias("ids")), "token-ids")
-    return write_packed(ids, folder or work_dir(docs.sparkSession, "packed-tokens"))
+    encode = functools.partial(encode_words_column, vocab=vocab, end_id=end_id)
+    return write_packed(docs, encode, folder or work_dir(docs.sparkSession, "packed-tokens"))

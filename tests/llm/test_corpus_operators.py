@@ -143,3 +143,17 @@ def test_empty_tables(docs, spark):
         quality.judge_documents(none, labels), decontaminate.find_leaks(none, items), ngram_lm.score_documents(none.withColumn("train", F.lit(True))),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_packed_files_read_back_in_order(docs, texts, tmp_path):
+    import zlib
+
+    vocab = bpe.vocabulary("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])
+    wanted, start = {}, 0
+    for i, ids in enumerate(packed_tokens.encode_words_column(pa.array(texts, pa.string()), vocab, 1).to_pylist()):
+        wanted[i] = (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        start += len(ids)
+    encode = lambda column: packed_tokens.encode_words_column(column, vocab, 1)
+    files = packed_tokens.write_packed(docs, encode, f"file://{tmp_path}/packed", shard_tokens=1000)
+    assert files.count() > 2
+    assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in packed_tokens.read_packed(files).collect()} == wanted
