@@ -209,6 +209,20 @@ def _unpack(data: bytes, column: int) -> np.ndarray:
     return out.view("<u8")[:, 0]
 
 
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each number: first the lowest of all, then the next.
+
+    Most numbers are small, so the later bytes are runs of zeros that compress to nothing.
+    """
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:width].tobytes()
+
+
+def _from_planes(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 4), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view("<u4")[:, 0].astype(np.int64)
+
+
 def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Log10 probabilities of whole texts under a smoothed trigram model.
 
@@ -249,8 +263,8 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
                     new = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
                     near, place = np.unique(row[part], return_inverse=True)
                     rows.append((
-                        b, ids.take(pa.array(near + low)).to_pylist(), np.packbits(train[near + low]).tobytes(), place.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes(),
-                        _pack(word[new], 0), np.diff(np.append(new, len(word))).astype("<u4").tobytes(), _pack(grams[part, 1], 1), _pack(grams[part, 2], 2),
+                        b, ids.take(pa.array(near + low)).to_pylist(), np.packbits(train[near + low]).tobytes(), _planes(place, 3),
+                        _pack(word[new], 0), _planes(np.diff(np.append(new, len(word))), 4), _pack(grams[part, 1], 1), _pack(grams[part, 2], 2),
                     ))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), packed.types)], schema=packed)
 
@@ -260,10 +274,8 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
         release()
         grams, texts_of, learn, ids = [], [], [], []
         for row in table.to_pylist():
-            place = np.zeros((len(row["place"]) // 3, 4), np.uint8)
-            place[:, :3] = np.frombuffer(row["place"], np.uint8).reshape(-1, 3)
-            place = place.view("<u4")[:, 0].astype(np.int64)
-            grams.append(np.stack([np.repeat(_unpack(row["word"], 0), np.frombuffer(row["runs"], "<u4")), _unpack(row["near"], 1), _unpack(row["far"], 2)], 1))
+            place = _from_planes(row["place"], 3)
+            grams.append(np.stack([np.repeat(_unpack(row["word"], 0), _from_planes(row["runs"], 4)), _unpack(row["near"], 1), _unpack(row["far"], 2)], 1))
             learn.append(np.unpackbits(np.frombuffer(row["train"], np.uint8)).astype(bool)[place])
             texts_of.append(place + len(ids))
             ids += row["doc_ids"]
