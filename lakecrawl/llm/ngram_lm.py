@@ -18,7 +18,8 @@ U = np.uint64
 #: How many of a hash's 8 bytes are kept for a word and for the two words before it.
 WIDTHS = (7, 4, 3)
 START, END = U(0x5BD1E995A1B2C300), U(0x2545F4914F6CDD00)
-BUCKET_TOKENS = 3 << 20
+BUCKET_TOKENS = 2 << 20
+SCORED_TOGETHER = 1 << 19
 SAMPLE_ROWS = 5_000
 MAX_FREQUENT = 100_000
 #: Counts of one word and of two words of context, beside a prior worth this many words.
@@ -97,17 +98,22 @@ class Trie:
     and the total weight of whatever follows the node's words.
     """
 
-    def __init__(self, grams: np.ndarray, known: list[dict[int, int]], total: int, store: _Levels):
-        """``grams``: three columns of word hashes, last word first, a row per training token."""
+    def __init__(self, grams: np.ndarray, known: list[tuple[np.ndarray, np.ndarray]], total: int, store: _Levels):
+        """``grams``: three columns of word hashes, last word first, a row per training token.
+
+        ``known`` holds sorted words and word pairs whose counts in the whole corpus
+        replace those in ``grams``."""
         parent, keys = np.zeros(len(grams), np.int64), []
         self.levels, self.weights, self.followers = [], [], []
         weight = follower = None
         for depth in range(3):
             key = (parent.astype(np.uint64) << U(CHILD_BITS) if depth else U(0)) | (grams[:, depth] >> U(64 - CHILD_BITS if depth else 8))
             distinct, first, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            if depth < 2 and known[depth]:
-                names = gram_keys(grams[first], depth).tolist()
-                count = np.fromiter((known[depth].get(n, c) for n, c in zip(names, count.tolist())), np.int64, len(names))
+            if depth < 2 and len(known[depth][0]):
+                names, totals = known[depth]
+                own = gram_keys(grams[first], depth)
+                at = np.minimum(np.searchsorted(names, own), len(names) - 1)
+                count = np.where(names[at] == own, totals[at], count)
             above = parent[first] if depth else None
             if depth == 0:
                 self.counts = count
@@ -162,7 +168,7 @@ def _token_grams(texts: pa.Array):
         yield low, np.stack([x >> U(64 - 8 * w) << U(64 - 8 * w) for x, w in zip((tokens, before, earlier), WIDTHS)], 1), row
 
 
-def _frequent(texts: DataFrame, buckets: int, rows: int) -> tuple[int, int, list[dict[int, int]]]:
+def _frequent(texts: DataFrame, buckets: int, rows: int) -> tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]:
     """Training tokens and documents, and exact counts of words and word pairs that would
     fill a bucket alone. A sample only says which ones to count."""
 
@@ -193,9 +199,9 @@ def _frequent(texts: DataFrame, buckets: int, rows: int) -> tuple[int, int, list
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(gram))), pa.array(gram)], ["i", "n"])
 
     sums = {r.i: r.n for r in map_batches(texts.where("train").select("text"), count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).collect()}
-    exact = [sums.get(i + 2, 0) for i in range(sum(map(len, wanted)))]
+    exact = np.array([sums.get(i + 2, 0) for i in range(sum(map(len, wanted)))], np.int64)
     cut = len(wanted[0])
-    return sums.get(0, 0), sums.get(1, 0), [dict(zip(w.tolist(), c)) for w, c in zip(wanted, (exact[:cut], exact[cut:]))]
+    return sums.get(0, 0), sums.get(1, 0), [*zip(wanted, (exact[:cut], exact[cut:]))]
 
 
 def _pack(hashes: np.ndarray, column: int) -> bytes:
@@ -242,7 +248,7 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(chars // (6 * BUCKET_TOKENS)) + 1
     total, train_docs, known = _frequent(texts, buckets, rows)
-    frequent = [np.sort(np.array([*k], U)) for k in known]
+    frequent = [names for names, _ in known]
 
     def deal(batches):
         for batch in batches:
@@ -281,7 +287,7 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
             ids += row["doc_ids"]
         grams, texts_of, learn = np.concatenate(grams), np.concatenate(texts_of), np.concatenate(learn)
         trie = Trie(grams[learn], known, total, _Levels())
-        weight, follower, seen = trie.score(grams)
+        weight, follower, seen = (np.concatenate(x) for x in zip(*(trie.score(grams[a : a + SCORED_TOGETHER]) for a in range(0, len(grams), SCORED_TOGETHER))))
         last = grams[:, 0] == END
         own = np.setdiff1d(grams[learn, 0], frequent[0])
         sums = [np.bincount(texts_of, x, len(ids)) for x in (weight - np.where(last, 0, follower), np.log10(seen + 1.0), seen > 0, np.ones(len(seen)), last)]
@@ -292,7 +298,7 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     dealt = map_batches(texts, deal, "bucket long, doc_ids array<long>, train binary, place binary, word binary, runs binary, near binary, far binary")
     parts = dealt.groupBy("bucket").applyInArrow(score, "doc_id long, " + ", ".join(f"{c} double" for c in sum_names))
     sums = materialize(parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sum_names]), "scores")
-    distinct = (sums.agg(F.sum("vocabulary")).first()[0] or 0) + sum(n > 0 for n in known[0].values())
+    distinct = (sums.agg(F.sum("vocabulary")).first()[0] or 0) + int(np.count_nonzero(known[0][1]))
     first = float(np.log10(PRIOR + (ONE + TWO) * train_docs))
     return sums.where("tokens > 0").select(
         "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

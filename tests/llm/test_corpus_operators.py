@@ -97,6 +97,25 @@ def test_language_model_beats_chance_and_counts_tokens(docs, texts):
     assert rows[copy].score > rows[copy].base_score
 
 
+def test_language_model_equals_plain_counts(spark):
+    from collections import Counter
+
+    rnd = random.Random(11)
+    texts = [" ".join(rnd.choices(["the", "of", "and", "cat", "dog", "sat"], k=rnd.randint(0, 30))) for _ in range(60)]
+    tokens = [["<1>", "<2>", *t.split(), "</>"] for t in texts]
+    grams = [[tuple(t[i - 2 : i + 1]) for i in range(2, len(t))] for t in tokens]
+    learned = [g for i, gs in enumerate(grams) if i % 3 for g in gs]
+    three, two, one = Counter(learned), Counter(g[1:] for g in learned), Counter(g[2] for g in learned)
+    after_two, after_one = Counter(g[:2] for g in learned), Counter(g[1] for g in learned)
+    base = lambda w: (one[w] + 1) / (2 * len(learned) + 1)
+    chance = lambda g: (ngram_lm.TWO * three[g] + ngram_lm.ONE * two[g[1:]] + ngram_lm.PRIOR * base(g[2])) / (ngram_lm.TWO * after_two[g[:2]] + ngram_lm.ONE * after_one[g[1]] + ngram_lm.PRIOR)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumn("train", F.col("doc_id") % 3 > 0)
+    for r in ngram_lm.score_documents(docs).collect():
+        wanted = [np.log10(chance(g)) for g in grams[r.doc_id]]
+        assert r.score == pytest.approx(sum(wanted), abs=0.001 * len(wanted))
+        assert r.base_score == pytest.approx(sum(np.log10((one[g[2]] + 1) / (len(learned) + len(one) + 1)) for g in grams[r.doc_id]))
+
+
 def test_leaks_are_found_when_edited(spark):
     rnd = random.Random(5)
     item = prose(rnd, 30)
