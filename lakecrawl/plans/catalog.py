@@ -171,7 +171,8 @@ def register_crawl(
             spark.sql(
                 f"ALTER VIEW {quote_name(database)}.{quote_name(name)} SET TBLPROPERTIES ('deprecated' = 'false', 'updated_at' = {_lit(now)})"
             )
-    for name in deprecate & existing:
+    marked = {r.table_name for r in catalog_tables(spark, database).where("deprecated").collect()} if deprecate else set()
+    for name in (deprecate & existing) - marked:
         spark.sql(
             f"ALTER VIEW {quote_name(database)}.{quote_name(name)} SET TBLPROPERTIES ('deprecated' = 'true', 'updated_at' = {_lit(now)})"
         )

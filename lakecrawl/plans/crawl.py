@@ -41,15 +41,32 @@ class CrawlResult:
     summaries: DataFrame
     tables: DataFrame
     columns: DataFrame
+    #: Tables that only earlier crawls found, as they were when last seen.
+    gone_tables: DataFrame | None = None
+    gone_columns: DataFrame | None = None
+
+    PARTS = ("files", "summaries", "tables", "columns", "gone_tables", "gone_columns")
+
+    def __post_init__(self):
+        self.gone_tables = self.tables.where("false") if self.gone_tables is None else self.gone_tables
+        self.gone_columns = self.columns.where("false") if self.gone_columns is None else self.gone_columns
+
+    def known(self) -> tuple[DataFrame, DataFrame]:
+        """Tables and columns of this crawl and of those that have gone since earlier ones."""
+        return self.tables.unionByName(self.gone_tables), self.columns.unionByName(self.gone_columns)
+
+    def remember(self, previous: "CrawlResult") -> None:
+        """Keep what ``previous`` knew of tables that this crawl didn't find."""
+        self.gone_tables, self.gone_columns = (old.join(self.tables, "table_name", "left_anti") for old in previous.known())
 
     def save(self, path: str) -> None:
         """Write the result as Parquet under ``path`` (replacing what is there)."""
-        for name in ("files", "summaries", "tables", "columns"):
+        for name in self.PARTS:
             getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "CrawlResult":
-        return CrawlResult(*[spark.read.parquet(f"{path}/{n}") for n in ("files", "summaries", "tables", "columns")])
+        return CrawlResult(*[spark.read.parquet(f"{path}/{n}") for n in CrawlResult.PARTS])
 
 
 def crawl_files(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakecrawl.plans.catalog import catalog_tables
 from lakecrawl.plans.crawl import crawl, crawl_incremental, crawl_report
-from lakecrawl.plans.landing import convert_all_tables, crawl_into_catalog
+from lakecrawl.plans.landing import convert_all_tables, crawl_into_catalog, recrawl_into_catalog, table_timeline
 from lakecrawl.operators.schema_changes import recrawl_status, schema_changes
 
 T0 = dt.datetime(2019, 1, 1)
@@ -119,3 +119,25 @@ def test_awkward_names(spark, tmp_path):
     assert spark.table("awkward.landing_signs").first().asDict(recursive=True) == {"id": 1, "at": {"@ts": 5, "my-key": ["a"]}}
     done = convert_all_tables(spark, result, lines, "awkward", str(tmp_path / "csv"), str(tmp_path / "bad")).collect()
     assert [(r.table_name, r.rows_written, r.rows_quarantined) for r in done] == [("landing_signs", 1, 0)]
+
+
+def test_tables_vanish_return_and_stay(spark, tmp_path):
+    before = {f"landing/{t}/x.csv": "k,v\n1,2\n" for t in ("changes", "returns", "stays")}
+    after = {"landing/changes/x.csv": "k,v\n1,z\n", "landing/stays/x.csv": "k,v\n1,2\n"}
+    for path in before:
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(before[path])
+    entries = lambda: {r.table_name: (r.updated_at, r.deprecated) for r in catalog_tables(spark, "restored").collect()}
+    first = crawl_into_catalog(spark, *tree(spark, before), str(tmp_path), "restored", state=str(tmp_path / "1"))
+    one = entries()
+    second, changed = recrawl_into_catalog(spark, first, *tree(spark, after), str(tmp_path), "restored", state=str(tmp_path / "2"))
+    two = entries()
+    _, back = recrawl_into_catalog(spark, second, *tree(spark, before), str(tmp_path), "restored", state=str(tmp_path / "3"))
+    three = entries()
+    assert one["landing_stays"] == two["landing_stays"] == three["landing_stays"]
+    assert two["landing_returns"][1] and not three["landing_returns"][1]
+    assert {tuple(r) for r in table_timeline(first, [changed, back]).collect()} == {
+        ("landing_changes", "active", "active", "active", 2),
+        ("landing_returns", "active", "deprecated", "active", 0),
+        ("landing_stays", "active", "active", "active", 0),
+    }
