@@ -18,7 +18,7 @@ U = np.uint64
 #: How many of a hash's 8 bytes are kept for a word and for the two words before it.
 WIDTHS = (7, 4, 3)
 START, END = U(0x5BD1E995A1B2C300), U(0x2545F4914F6CDD00)
-BUCKET_TOKENS = 2 << 20
+BUCKET_TOKENS = 1 << 20
 SCORED_TOGETHER = 1 << 19
 SAMPLE_ROWS = 5_000
 MAX_FREQUENT = 100_000
