@@ -21,11 +21,15 @@ MISMATCH = GAP = 0.5
 
 @dataclass
 class Items:
-    """Word hashes of a block of benchmark items, and where each distinct seed occurs."""
+    """Word hashes of a block of benchmark items, and where each distinct seed occurs.
+
+    ``numbers`` holds each word's place in the sorted ``vocabulary``."""
 
     ids: list[int]
     words: np.ndarray
     firsts: np.ndarray
+    vocabulary: np.ndarray
+    numbers: np.ndarray
     seeds: np.ndarray
     seed_starts: np.ndarray
     places: np.ndarray
@@ -38,19 +42,7 @@ class Items:
         grams, at = ngrams(hashes, firsts, SEED_WORDS)
         order = np.argsort(grams, kind="stable")
         seeds, first = np.unique(grams[order], return_index=True)
-        return cls(ids, hashes, firsts, seeds, np.append(first, len(order)), at[order])
-
-    def rarest(self, found_in: np.ndarray) -> Items:
-        """Keeps the half of each item's seeds that occur in the fewest documents."""
-        seed = np.repeat(np.arange(len(self.seeds)), np.diff(self.seed_starts))
-        item = row_of(self.firsts)[self.places]
-        order = np.lexsort((self.places, found_in[seed], item))
-        count = np.bincount(item, minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(count) - count, count)
-        chosen = np.zeros(len(order), bool)
-        chosen[order] = rank <= (count[item[order]] // 2)
-        kept, sizes = np.unique(seed[chosen], return_counts=True)
-        return Items(self.ids, self.words, self.firsts, self.seeds[kept], np.concatenate([[0], np.cumsum(sizes)]), self.places[chosen])
+        return cls(ids, hashes, firsts, *np.unique(hashes, return_inverse=True), seeds, np.append(first, len(order)), at[order])
 
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexes of the grams that are seeds, and their seeds' numbers."""
@@ -74,26 +66,69 @@ def align(passage: np.ndarray, item: np.ndarray) -> float:
     return best / max(len(item), 1)
 
 
-def _passages(items: Items, hashes: np.ndarray, firsts: np.ndarray):
-    """Row, item and score of each pair that shares a seed; the best place counts."""
+def reachable(shared: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The most words that :func:`align` can count for each item, given which of its words
+    the passage has at all. Any other word inside the aligned part costs 0.5 or more."""
+    item = row_of(firsts)
+    gain = np.where(shared, 1, -min(MISMATCH, GAP))
+    before = np.cumsum(gain) - gain
+    before -= before[firsts[:-1]][item]
+    apart = item * (2.0 * np.diff(firsts).max(initial=0))
+    lowest = np.minimum.accumulate(before - apart) + apart
+    return np.maximum(np.maximum.reduceat(before + gain - lowest, firsts[:-1]), 0)
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def _passages(items: Items, hashes: np.ndarray, firsts: np.ndarray, least: float) -> dict[tuple[int, int], float]:
+    """Score of each pair of row and item that shares a seed and scores at least ``least``;
+    the best place counts."""
     grams, at = ngrams(hashes, firsts, SEED_WORDS)
     hit, seed = items.hits(grams)
+    if not len(hit):
+        return {}
     sizes = items.seed_starts[seed + 1] - items.seed_starts[seed]
-    places = items.places[np.repeat(items.seed_starts[seed] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+    places = items.places[_spread(items.seed_starts[seed], sizes)]
     item = row_of(items.firsts)[places]
     begin = np.repeat(at[hit], sizes) - (places - items.firsts[item])
     row = np.repeat(row_of(firsts)[at[hit]], sizes)
     order = np.lexsort((begin, item, row))
     row, item, begin = row[order], item[order], begin[order]
-    length = np.diff(items.firsts)[item]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > length[1:])
-    heads = np.flatnonzero(new)
+
+    pairs = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (item[1:] != item[:-1])]))
+    length = np.diff(items.firsts)[item[pairs]]
+    own = items.numbers[_spread(items.firsts[item[pairs]], length)]
+    edges = np.concatenate([[0], np.cumsum(length)])
+    number = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
+    number[items.vocabulary[number] != hashes] = len(items.vocabulary)
+    present, shared = np.zeros(len(items.vocabulary) + 1, bool), np.zeros(len(own), bool)
+    rows = np.flatnonzero(np.diff(row[pairs], prepend=-1))
+    for a, b in zip(rows.tolist(), [*rows[1:].tolist(), len(pairs)]):
+        r = row[pairs[a]]
+        present[number[firsts[r] : firsts[r + 1]]] = True
+        present[-1] = False
+        shared[edges[a] : edges[b]] = present[own[edges[a] : edges[b]]]
+        present[number[firsts[r] : firsts[r + 1]]] = False
+
     best: dict[tuple[int, int], float] = {}
-    for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(row)]):
-        r, i, n = int(row[a]), int(item[a]), int(length[a])
-        passage = hashes[max(firsts[r], begin[a] - n // 2) : min(firsts[r + 1], begin[b - 1] + n + n // 2)]
-        best[r, i] = max(best.get((r, i), 0), align(passage, items.words[items.firsts[i] : items.firsts[i + 1]]))
+    ends = np.append(pairs[1:], len(row))
+    for p in np.flatnonzero(reachable(shared, edges) >= least * length).tolist():
+        r, i, n = int(row[pairs[p]]), int(item[pairs[p]]), int(length[p])
+        begins, words_of = begin[pairs[p] : ends[p]], own[edges[p] : edges[p + 1]]
+        margin = int(np.ceil(max(0.0, 1 - least) * n / GAP))
+        heads = np.flatnonzero(np.diff(begins, prepend=begins[0] - n - 1) > n)
+        for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(begins)]):
+            low, high = max(firsts[r], begins[a] - margin), min(firsts[r + 1], begins[b - 1] + n + margin)
+            present[number[low:high]] = True
+            most = reachable(present[words_of], np.array([0, n]))[0] / n
+            present[number[low:high]] = False
+            if most >= least and most > best.get((r, i), 0):
+                score = align(hashes[low:high], items.words[items.firsts[i] : items.firsts[i + 1]])
+                if score >= least:
+                    best[r, i] = max(best.get((r, i), 0), score)
     return best
 
 
@@ -109,17 +144,18 @@ def _hashed(texts: pa.Array):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy: doc_id, item_id, score.
 
-    Runs of three words of the items are counted over all documents. The rarer half of
-    each item's runs are its seeds, so everyday phrases start no comparison but an item
-    that leaked into many documents still has seeds. Around each seed the passage is
+    Every run of three words of an item is a seed. Around each seed the passage is
     aligned with the whole item, and pairs that score at least ``least`` are returned,
-    the best place for each. Words compare with A-Z in lower case.
+    the best place for each. Everyday phrases are seeds too; a passage is left unaligned
+    only if the words it shares with the item cannot reach ``least`` in any order. A copy
+    edited so densely that no three words in a row remain is not found. Words compare
+    with A-Z in lower case.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Null texts match
     nothing, nor do items of under three words. Rows with the same id are told apart
-    only by their scores. All documents are read twice for each block of about 16 MB of
-    items; only a block's own items and counts pass through the driver. Nothing is
-    shuffled but counts, so frequent passages are no hot spots.
+    only by their scores. All documents are read once for each block of about 16 MB of
+    items; only a block's own items pass through the driver. Nothing is shuffled, so
+    frequent passages are no hot spots.
     """
     schema = "doc_id long, item_id long, score double"
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -130,27 +166,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
         rows = sorted(chosen.select("item_id", "text").distinct().collect())
         items = Items.of([r[0] for r in rows], [r[1] for r in rows])
 
-        def count(batches, items=items):
-            total = np.zeros(len(items.seeds), np.int64)
-            for batch in batches:
-                for _, hashes, firsts in _hashed(batch.column(0)):
-                    grams, at = ngrams(hashes, firsts, SEED_WORDS)
-                    hit, seed = items.hits(grams)
-                    pairs = np.unique(row_of(firsts)[at[hit]] * max(1, len(total)) + seed)
-                    total += np.bincount(pairs % max(1, len(total)), minlength=len(total))
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "n"])
-
-        found_in = np.zeros(len(items.seeds), np.int64)
-        for seed, n in map_batches(texts.select("text"), count, "seed long, n long").groupBy("seed").sum("n").collect():
-            found_in[seed] = n
-        rare = items.rarest(found_in)
-
-        def search(batches, items=rare):
+        def search(batches, items=items):
             for batch in batches:
                 ids, out = batch.column(0), []
                 for low, hashes, firsts in _hashed(batch.column(1)):
-                    out += [(ids[low + r].as_py(), items.ids[i], s) for (r, i), s in _passages(items, hashes, firsts).items() if s >= least]
+                    out += [(ids[low + r].as_py(), items.ids[i], s) for (r, i), s in _passages(items, hashes, firsts, least).items()]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["doc_id", "item_id", "score"])
 

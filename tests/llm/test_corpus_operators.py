@@ -126,6 +126,41 @@ def test_leaks_are_found_when_edited(spark):
     assert {r.doc_id for r in decontaminate.drop_leaked(docs, items).collect()} == {3, 4}
 
 
+@pytest.mark.parametrize("copies", [0, 3])
+@pytest.mark.parametrize("step", [4, 5])
+def test_leaks_are_found_when_every_few_words_are_changed(spark, step, copies):
+    # The items and their edited copies are made up for the test.
+    rnd = random.Random(8)
+    items = {i: prose(rnd, 38) for i in range(4)}
+    rows = []
+    for i, item in items.items():
+        edited = " ".join("else" if k % step == step - 1 else w for k, w in enumerate(item.split()))
+        rows.append((10 * i, f"{prose(rnd, 60)} {edited} {prose(rnd, 60)}"))
+        rows += [(100 + 10 * i + k, item) for k in range(copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d, d % 100 // 10) for d, _ in rows}
+
+
+def test_seeded_search_equals_aligning_everything():
+    rnd = random.Random(4)
+    some = lambda n: " ".join(rnd.choices("a b c d e f g h i j k l".split(), k=n))
+    items = decontaminate.Items.of([0, 1, 2], [some(12), some(20), some(5)])
+    texts = pa.array([some(rnd.randint(0, 60)) for _ in range(80)])
+    for _, hashes, firsts in decontaminate._hashed(texts):
+        found = decontaminate._passages(items, hashes, firsts, 0.5)
+        for r in range(len(texts)):
+            text = hashes[firsts[r] : firsts[r + 1]]
+            for i in range(3):
+                item = items.words[items.firsts[i] : items.firsts[i + 1]]
+                seeds = [set(zip(x.tolist(), x[1:].tolist(), x[2:].tolist())) for x in (text, item)]
+                score = decontaminate.align(text, item)
+                if (r, i) in found:
+                    assert 0.5 <= found[r, i] <= score
+                elif score >= 0.75:
+                    assert not seeds[0] & seeds[1]
+
+
 def test_quality_counts_and_exact_bound(docs, spark):
     text = "a b c d e f g h\n# b c\n# b c\na b c d e f g h"
     counts = spark.createDataFrame([(text,)], "t string").select(quality.text_counts(F.col("t")).alias("c")).first().c
