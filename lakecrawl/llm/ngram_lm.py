@@ -98,17 +98,21 @@ class Trie:
     and the total weight of whatever follows the node's words.
     """
 
-    def __init__(self, grams: np.ndarray, known: list[tuple[np.ndarray, np.ndarray]], total: int, store: _Levels):
+    def __init__(self, grams: np.ndarray, asked: np.ndarray, known: list[tuple[np.ndarray, np.ndarray]], total: int, store: _Levels):
         """``grams``: three columns of word hashes, last word first, a row per training token.
 
         ``known`` holds sorted words and word pairs whose counts in the whole corpus
-        replace those in ``grams``."""
+        replace those in ``grams``. ``asked`` has n-grams to be scored that may hold such
+        words without a training token here; they get nodes too, but count as no token."""
+        learned = len(grams)
+        grams = np.concatenate([grams, known_grams(asked, known[0][0])])
         parent, keys = np.zeros(len(grams), np.int64), []
         self.levels, self.weights, self.followers = [], [], []
         weight = follower = None
         for depth in range(3):
             key = (parent.astype(np.uint64) << U(CHILD_BITS) if depth else U(0)) | (grams[:, depth] >> U(64 - CHILD_BITS if depth else 8))
-            distinct, first, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            distinct, first, which = np.unique(key, return_index=True, return_inverse=True)
+            count = np.bincount(which[:learned], minlength=len(distinct))
             if depth < 2 and len(known[depth][0]):
                 names, totals = known[depth]
                 own = gram_keys(grams[first], depth)
@@ -151,6 +155,15 @@ def gram_keys(grams: np.ndarray, depth: int) -> np.ndarray:
     return grams[:, 0] if depth == 0 else mix(grams[:, 0] ^ (grams[:, 1] * U(0x9E3779B97F4A7C15)))
 
 
+def known_grams(grams: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """One of the n-grams for each last pair of words whose last word is among ``names``."""
+    if not len(names) or not len(grams):
+        return grams[:0]
+    at = np.minimum(np.searchsorted(names, grams[:, 0]), len(names) - 1)
+    found = np.flatnonzero(names[at] == grams[:, 0])
+    return grams[found[np.unique(gram_keys(grams[found], 1), return_index=True)[1]]]
+
+
 def _token_grams(texts: pa.Array):
     """Slices of a column: first row, tokens with their two predecessors, row of each token."""
     raw, offsets = column_bytes(texts)
@@ -238,7 +251,8 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     the same sum over all followers of u v. The dividend needs only n-grams that end in
     w and the divisor only those that end in v, so each token is scored in the bucket of
     its own word and the logarithms add up. Frequent words and pairs have their exact
-    counts sent ahead and are dealt to buckets by one word of context more.
+    counts sent ahead and are dealt to buckets by one word of context more; these counts
+    hold in every bucket, also where none of its training tokens has the word or pair.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (add-one unigrams) and
     score. A null text has the end token alone. Texts of rows with the same doc_id are
@@ -286,7 +300,7 @@ def score_documents(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
             texts_of.append(place + len(ids))
             ids += row["doc_ids"]
         grams, texts_of, learn = np.concatenate(grams), np.concatenate(texts_of), np.concatenate(learn)
-        trie = Trie(grams[learn], known, total, _Levels())
+        trie = Trie(grams[learn], grams[~learn], known, total, _Levels())
         weight, follower, seen = (np.concatenate(x) for x in zip(*(trie.score(grams[a : a + SCORED_TOGETHER]) for a in range(0, len(grams), SCORED_TOGETHER))))
         last = grams[:, 0] == END
         own = np.setdiff1d(grams[learn, 0], frequent[0])

@@ -97,11 +97,14 @@ def test_language_model_beats_chance_and_counts_tokens(docs, texts):
     assert rows[copy].score > rows[copy].base_score
 
 
-def test_language_model_equals_plain_counts(spark):
+@pytest.mark.parametrize("bucket_tokens", [ngram_lm.BUCKET_TOKENS, 5])
+def test_language_model_equals_plain_counts(spark, monkeypatch, bucket_tokens):
     from collections import Counter
 
+    monkeypatch.setattr(ngram_lm, "BUCKET_TOKENS", bucket_tokens)
     rnd = random.Random(11)
     texts = [" ".join(rnd.choices(["the", "of", "and", "cat", "dog", "sat"], k=rnd.randint(0, 30))) for _ in range(60)]
+    texts += ["cat " + " ".join(f"new{i} the of" for i in range(9)), "sat cat of rare the"]
     tokens = [["<1>", "<2>", *t.split(), "</>"] for t in texts]
     grams = [[tuple(t[i - 2 : i + 1]) for i in range(2, len(t))] for t in tokens]
     learned = [g for i, gs in enumerate(grams) if i % 3 for g in gs]
@@ -113,6 +116,7 @@ def test_language_model_equals_plain_counts(spark):
     for r in ngram_lm.score_documents(docs).collect():
         wanted = [np.log10(chance(g)) for g in grams[r.doc_id]]
         assert r.score == pytest.approx(sum(wanted), abs=0.001 * len(wanted))
+        assert r.n_known == sum(one[g[2]] > 0 for g in grams[r.doc_id])
         assert r.base_score == pytest.approx(sum(np.log10((one[g[2]] + 1) / (len(learned) + len(one) + 1)) for g in grams[r.doc_id]))
 
 
