@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,14 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import row_slices
-from lakecrawl.llm.scratch import materialize, sample_rows
+from lakecrawl.llm.scratch import materialize
 from lakecrawl.llm.words import column_bytes
 from lakecrawl.llm.workers import map_batches, map_column
 
 FEATURES = 1 << 15
 SAMPLE_ROWS = 4000
+TRAINING_TASKS = 8
 TEXT_WEIGHT = 60
 PRIOR_WEIGHT = 20.0
+FAR_BELOW = 4.0
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[65:91] += 32
 
@@ -27,56 +31,109 @@ def trigrams(raw: np.ndarray) -> np.ndarray:
     return ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(17)
 
 
-def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each trigram feature in each of them.
+class Model(NamedTuple):
+    """Languages, the log probability of each trigram feature in each of them, and what a
+    language's own texts reach per trigram: their mean, the variance between texts and
+    that between the trigrams of a text."""
+
+    names: list[str]
+    table: np.ndarray
+    own: np.ndarray
+
+
+def log_shares(counts: np.ndarray) -> np.ndarray:
+    """Smoothed log probabilities of features in each row of counts."""
+    return np.log((counts + 0.5) / (counts.sum(-1, keepdims=True) + 0.5 * FEATURES))
+
+
+def sample_languages(labelled: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of each language chosen by a hash of their ids; all if it has fewer."""
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    large = {k: n for k, n in sizes.items() if n > rows}
+    if not large:
+        return labelled
+    size = F.try_element_at(F.create_map(*[F.lit(x) for pair in large.items() for x in pair]), F.col("lang"))
+    return labelled.where(F.coalesce(F.pmod(F.xxhash64("id", F.lit("sample")), size) < rows, F.lit(True)))
+
+
+def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
+    """A model of every language in ``labelled`` (id, text and lang).
 
-    ``labelled`` has id, text and lang. The model comes from about ``rows`` rows chosen
-    by a hash of their ids, so its cost does not grow with the table.
+    It comes from about ``rows`` rows of each language, so its cost grows with the
+    number of languages but not with the table. Each text is also compared with the
+    others of its language, to know what the language's own texts usually reach.
     """
-    chosen = sample_rows(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "id", rows).select("lang", "text")
+    chosen = sample_languages(labelled.where("lang IS NOT NULL AND octet_length(text) > 2"), rows)
+    chosen = materialize(chosen.select("lang", "text"), "language-sample").coalesce(TRAINING_TASKS)
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                raw = np.frombuffer(text.as_buffer(), np.uint8)
-                if len(raw) > 2:
-                    total[lang] = total.get(lang, 0) + np.bincount(trigrams(raw), minlength=FEATURES)
+                total[lang] = total.get(lang, 0) + np.bincount(trigrams(np.frombuffer(text.as_buffer(), np.uint8)), minlength=FEATURES)
         yield pa.RecordBatch.from_pydict({"lang": [*total], "counts": [x.astype("<i8").tobytes() for x in total.values()]}, pa.schema([("lang", pa.string()), ("counts", pa.binary())]))
 
     found: dict[str, np.ndarray] = {}
-    for lang, counts in map_batches(chosen, count, "lang string, counts binary").collect():
+    for lang, counts in map_batches(chosen, count, "lang string, counts binary").toLocalIterator():
         found[lang] = found.get(lang, 0) + np.frombuffer(counts, "<i8")
+
+    def compare(batches):
+        for batch in batches:
+            langs, means, spreads = batch.column(0), [], []
+            for lang, text in zip(langs.to_pylist(), batch.column(1)):
+                seen = trigrams(np.frombuffer(text.as_buffer(), np.uint8))
+                others = found[lang][seen] - np.bincount(seen, minlength=FEATURES)[seen]
+                reached = np.log((others + 0.5) / (found[lang].sum() - len(seen) + 0.5 * FEATURES))
+                means.append(reached.mean())
+                spreads.append(reached.var())
+            yield pa.RecordBatch.from_arrays([langs, pa.array(means, pa.float64()), pa.array(spreads, pa.float64())], ["lang", "mean", "spread"])
+
     names = sorted(found)
+    reached = map_batches(chosen, compare, "lang string, mean double, spread double").groupBy("lang").agg(F.avg("mean"), F.var_pop("mean"), F.avg("spread"))
+    own = {r[0]: r[1:] for r in reached.collect()}
     counts = np.array([found[x] for x in names], float).reshape(len(names), FEATURES)
-    return names, np.log((counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * FEATURES)).astype(np.float32)
+    return Model(names, log_shares(counts).astype(np.float32), np.array([own[x] for x in names]).reshape(len(names), 3))
+
+
+def lowest_own(own: np.ndarray, trigrams_of: np.ndarray) -> np.ndarray:
+    """The least log likelihood per trigram that passes for a text of each language.
+
+    It lies ``FAR_BELOW`` standard deviations under the mean of the language's own texts,
+    where each byte of a short text weighs in three trigrams, but never under that of
+    trigrams drawn blindly.
+    """
+    mean, between, within = own.T
+    return np.maximum(mean - FAR_BELOW * np.sqrt(between + 3 * within / np.maximum(trigrams_of, 1)[:, None]), -np.log(FEATURES))
 
 
-def text_evidence(text: Column, model: np.ndarray) -> Column:
-    """Log likelihood of the whole text in each language, relative to the best.
+def text_evidence(text: Column, model: Model) -> Column:
+    """For each language the log likelihood of the whole text, relative to the best
+    (``seen``), and whether the language's own texts can be as unlikely (``fits``).
 
     Neighbouring trigrams are not independent, so a long text counts as much as
-    ``TEXT_WEIGHT`` trigrams. A text under three bytes gives null.
+    ``TEXT_WEIGHT`` trigrams. A text under three bytes gives null in both.
     """
+    n = len(model.names)
 
     def scores(texts: pa.Array) -> pa.Array:
         raw, offsets = column_bytes(texts)
-        out = np.zeros((len(offsets) - 1, len(model)))
+        out = np.zeros((len(offsets) - 1, n))
         for low, high in row_slices(offsets):
             if offsets[high] - offsets[low] < 3:
                 continue
             found, at = trigrams(raw[offsets[low] : offsets[high]]), offsets[low : high + 1] - offsets[low]
             ends = np.maximum(at[1:] - 2, at[:-1])
-            weight = np.minimum(1, TEXT_WEIGHT / np.maximum(ends - at[:-1], 1))
-            for k, table in enumerate(model):
+            for k, table in enumerate(model.table):
                 total = np.concatenate([[0], np.cumsum(table[found], dtype=float), [0, 0]])
-                out[low:high, k] = (total[ends] - total[at[:-1]]) * weight
-        short = np.diff(offsets) < 3
-        out -= out.max(1, initial=-np.inf, keepdims=True) if len(model) else 0
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), len(model)).cast(pa.list_(pa.float64())) if len(model) else pa.array([[]] * len(out), pa.list_(pa.float64()))
-        return pc.if_else(pa.array(short), pa.scalar(None, lists.type), lists)
+                out[low:high, k] = (total[ends] - total[at[:-1]]) / np.maximum(ends - at[:-1], 1)
+        size = np.diff(offsets) - 2
+        fits = out >= lowest_own(model.own, size)
+        out = (out - out.max(1, initial=-np.inf, keepdims=True)) * np.clip(size, 0, TEXT_WEIGHT)[:, None]
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), n).cast(pa.list_(t)) for x, t in ((out, pa.float64()), (fits, pa.bool_()))]
+        short = pa.array(size < 1)
+        return pa.StructArray.from_arrays([pc.if_else(short, pa.scalar(None, x.type), x) for x in lists], ["seen", "fits"])
 
-    return map_column(scores, "array<double>", text)
+    return map_column(scores, "struct<seen:array<double>,fits:array<boolean>>", text)
 
 
 def _smoothed(votes: Column, parent: Column) -> Column:
@@ -85,7 +142,7 @@ def _smoothed(votes: Column, parent: Column) -> Column:
     return F.coalesce(F.zip_with(votes, parent, lambda v, p: (v + PRIOR_WEIGHT * p) / (total + PRIOR_WEIGHT)), parent)
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: Column, host: Column, declared: Column, suffix: Column, least: float = 0.5) -> DataFrame:
+def identify(docs: DataFrame, model: Model, text: Column, host: Column, declared: Column, suffix: Column, least: float = 0.5) -> DataFrame:
     """Adds ``language``, ``confidence`` and ``accepted`` to every row.
 
     Bayes' rule joins four kinds of evidence: the text's likelihood, the language that
@@ -93,19 +150,21 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
     shares of languages among the host's texts, smoothed towards those of its domain
     (the last two labels of its name) and these towards those of the whole table. How
     far a declaration or suffix can be trusted is counted in the same way. Missing
-    evidence says nothing. ``accepted`` is false where no language reaches ``least`` or
-    the text has under three bytes. New columns replace those of the same name.
+    evidence says nothing. ``accepted`` is false where no language reaches ``least``, the
+    text is far less likely than the chosen language's own texts (as in a language that
+    the model doesn't know) or has under three bytes. Texts that fit no language give
+    their host no vote. New columns replace those of the same name.
 
     Votes are combined before the shuffle and there is one row per host, so a host with
     a third of all rows is no hot spot in counting; the tables of votes are small beside
     the rows, and Spark broadcasts or splits the joins by their real sizes.
     """
-    names, table = model
+    names = model.names
     n = len(names)
     if not n:
         return docs.withColumns({"language": F.lit(None).cast("string"), "confidence": F.lit(0.0), "accepted": F.lit(False)})
-    evidence = [text_evidence(text, table).alias("seen"), F.lower(host).alias("host"), F.lower(declared).alias("declared"), F.lower(suffix).alias("suffix")]
-    derived = {"domain": F.substring_index("host", ".", -2), "guess": F.array_position("seen", F.array_max("seen")) - 1}
+    evidence = [text_evidence(text, model).alias("text_evidence"), F.lower(host).alias("host"), F.lower(declared).alias("declared"), F.lower(suffix).alias("suffix")]
+    derived = {"domain": F.substring_index("host", ".", -2), "guess": F.when(F.exists("text_evidence.fits", lambda x: x), F.array_position("text_evidence.seen", F.array_max("text_evidence.seen")) - 1)}
     small = docs.select(*evidence).withColumns(derived)
     votes = materialize(small.groupBy("host", "domain", "declared", "suffix", "guess").agg(F.count("*").cast("double").alias("n")), "language-votes")
 
@@ -125,12 +184,13 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
     trust = lambda key: F.zip_with(_smoothed(F.col(f"{key}_votes"), everywhere), everywhere, lambda a, b: F.log(a / b))
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     flat = F.array(*[F.lit(0.0)] * n)
-    score = add(add(F.coalesce("seen", flat), F.transform(prior, lambda p: F.log(p))), add(trust("declared"), trust("suffix")))
+    score = add(add(F.coalesce("text_evidence.seen", flat), F.transform(prior, lambda p: F.log(p))), add(trust("declared"), trust("suffix")))
     rows = rows.withColumn("score", score).withColumn("odds", F.transform("score", lambda s: F.exp(s - F.array_max("score"))))
     confidence = 1 / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
+    best = (F.array_position("score", F.array_max("score")) - 1).cast("int")
     new = {
-        "language": F.get(F.array(*map(F.lit, names)), (F.array_position("score", F.array_max("score")) - 1).cast("int")),
-        "confidence": confidence, "accepted": F.col("seen").isNotNull() & (confidence >= least),
+        "language": F.get(F.array(*map(F.lit, names)), best),
+        "confidence": confidence, "accepted": F.coalesce(F.get("text_evidence.fits", best), F.lit(False)) & (confidence >= least),
     }
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in new]
     return rows.select(*kept, *[v.alias(k) for k, v in new.items()])

@@ -184,6 +184,20 @@ def test_languages_use_text_and_surroundings(spark):
     assert not found[91].accepted and not found[92].accepted
 
 
+def test_every_labelled_language_is_known_and_others_are_rejected(spark):
+    # The languages are made up for the test: each has letters of its own.
+    rnd = random.Random(3)
+    say = lambda letters: " ".join("".join(rnd.choices(letters, k=5)) for _ in range(60))
+    labelled = [(i, say("abcde"), "xx") for i in range(300)] + [(i, say("vwxyz"), "yy") for i in range(300, 303)]
+    docs = spark.createDataFrame(labelled, "id long, text string, lang string")
+    model = language.train(docs, 20)
+    assert list(model[0]) == ["xx", "yy"]
+    new = [(1, say("abcde")), (2, say("vwxyz")), (3, say("жзийк")), (4, say("0123456789")), (5, "abc")]
+    none = F.lit(None).cast("string")
+    found = language.identify(spark.createDataFrame(new, "id long, text string"), model, F.col("text"), none, none, none).collect()
+    assert {r.id: r.language for r in found if r.accepted} == {1: "xx", 2: "yy", 5: "xx"}
+
+
 def test_reply_trees_give_every_branch_and_read_back(spark):
     odd = "\\### user: </turn>\n<\\/turn> #### ok"
     rows = [(1, 1, None, "user", odd, 1.0), (1, 2, 1, "assistant", odd, 1.0), (1, 3, 1, "assistant", None, 5.0), (1, 4, 3, None, "x", 5.0), (2, 7, 99, "user", "lost parent", None)]
