@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecrawl.llm import bpe, decontaminate, jaccard, language, line_dedup, ngram_lm, packed_tokens, quality, shards
+from lakecrawl.llm import bpe, decontaminate, jaccard, language, line_dedup, ngram_lm, packed_tokens, quality, shards, warc
 from lakecrawl.session import read_table
 
 
@@ -68,3 +68,9 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard.near_duplicates(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every web page in WARC archives, as read back from them."""
+    index = warc.write_archives(read_table(spark, tables, "pages"))
+    return warc.read_records(index, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
