@@ -20,6 +20,8 @@ from lakecrawl.session import work_dir
 
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 256 << 20
+#: Bytes of records that one task reads.
+TASK_BYTES = 32 << 20
 #: The magic numbers of a skippable frame and of the seek table's last bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 RESPONSE, REVISIT = "response", "revisit"
@@ -171,7 +173,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     Only frames that hold such a record are read, each once. Size and digest are those of
     the full payload, also for revisits.
     """
-    placed = index.select("path", "frame", "offset", "length").repartition("path", "frame").sortWithinPartitions("path", "frame", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    placed = index.select("path", "frame", "offset", "length").repartition(int(size // TASK_BYTES) + 1, "path", "frame").sortWithinPartitions("path", "frame", "offset")
     kinds = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
 
     def load(batches):

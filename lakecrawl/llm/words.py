@@ -61,9 +61,11 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and the index of each row's first word."""
-    inner = ~IS_SPACE[raw]
+def words(raw: np.ndarray, offsets: np.ndarray, apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the index of each row's first word.
+
+    ``apart`` says of each byte value whether it separates words."""
+    inner = ~apart[raw]
     change = np.diff(inner, prepend=False, append=False).astype(bool) if len(raw) else np.zeros(1, bool)
     first, last = change[:-1] & inner, change[1:] & inner
     cuts = offsets[1:-1]
@@ -104,6 +106,11 @@ def marked(size: int, *positions: np.ndarray) -> np.ndarray:
     return np.flatnonzero(mark)
 
 
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def row_of(firsts: np.ndarray) -> np.ndarray:
     """The row of each element, given the index of each row's first element."""
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
