@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecrawl.llm import bpe, decontaminate, jaccard, language, line_dedup, ngram_lm, packed_tokens, quality, shards, warc
+from lakecrawl.llm import bpe, collocations, decontaminate, jaccard, language, line_dedup, ngram_lm, packed_tokens, quality, shards, warc
 from lakecrawl.session import read_table
 
 
@@ -74,3 +74,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every web page in WARC archives, as read back from them."""
     index = warc.write_archives(read_table(spark, tables, "pages"))
     return warc.read_records(index, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return collocations.find_collocations(read_table(spark, tables, "documents").select("lang", "text"))
