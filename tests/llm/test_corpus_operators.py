@@ -97,6 +97,15 @@ def test_language_model_beats_chance_and_counts_tokens(docs, texts):
     assert rows[copy].score > rows[copy].base_score
 
 
+@pytest.mark.parametrize("apart", [0, 1, 5, 90, 70_000])
+def test_packed_sequences_give_their_numbers_back(apart):
+    steps = np.random.default_rng(2).integers(0, apart + 1, 3000)
+    steps[700:1500] = 0
+    values = np.cumsum(steps)
+    packed, asked = ngram_lm.EliasFano(values), np.array([2999, 0, 1499, 3, 3])
+    assert (packed[np.arange(3000)] == values).all() and (packed[asked] == values[asked]).all()
+
+
 @pytest.mark.parametrize("bucket_tokens", [ngram_lm.BUCKET_TOKENS, 5])
 def test_language_model_equals_plain_counts(spark, monkeypatch, bucket_tokens):
     from collections import Counter
