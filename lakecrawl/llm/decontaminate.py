@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 
 from lakecrawl.llm.bpe import row_slices
 from lakecrawl.llm.scratch import materialize
-from lakecrawl.llm.words import column_bytes, ngrams, row_of, span_hashes, words
+from lakecrawl.llm.words import column_bytes, mix, ngrams, row_of, runs, span_hashes, words
 from lakecrawl.llm.workers import map_batches
 
 SEED_WORDS = 3
 BLOCK_BYTES = 16 << 20
+#: About how many candidates, words or seeds a task looks at together.
+TOGETHER = 1 << 19
 MISMATCH = GAP = 0.5
 
 
 @dataclass
 class Items:
-    """Word hashes of a block of benchmark items, and where each distinct seed occurs.
+    """Word hashes of a block of benchmark items, their seeds, and which words lead to them.
 
-    ``numbers`` holds each word's place in the sorted ``vocabulary``."""
+    ``numbers`` holds each word's place in the sorted ``vocabulary``. ``led`` holds the items
+    that each word of the vocabulary leads to, from ``led_starts`` on."""
 
     ids: list[int]
     words: np.ndarray
@@ -31,26 +34,27 @@ class Items:
     vocabulary: np.ndarray
     numbers: np.ndarray
     seeds: np.ndarray
-    seed_starts: np.ndarray
-    places: np.ndarray
+    seed_firsts: np.ndarray
+    seed_places: np.ndarray
+    led: np.ndarray
+    led_starts: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str]) -> Items:
+    def of(cls, ids: list[int], texts: list[str], least: float) -> Items:
+        """An item of n words can score ``least`` only with least * n of them, so of its
+        n - least * n + 1 rarest words a passage has to hold one: only these lead to it."""
         raw, offsets = column_bytes(pa.array(texts, pa.string()))
         starts, ends, firsts = words(raw, offsets)
         hashes = span_hashes(raw, starts, ends)
         grams, at = ngrams(hashes, firsts, SEED_WORDS)
-        order = np.argsort(grams, kind="stable")
-        seeds, first = np.unique(grams[order], return_index=True)
-        return cls(ids, hashes, firsts, *np.unique(hashes, return_inverse=True), seeds, np.append(first, len(order)), at[order])
-
-    def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes of the grams that are seeds, and their seeds' numbers."""
-        if not len(self.seeds):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        seed = np.minimum(np.searchsorted(self.seeds, grams), len(self.seeds) - 1)
-        at = np.flatnonzero(self.seeds[seed] == grams)
-        return at, seed[at]
+        vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        item, size = row_of(firsts), np.diff(firsts)
+        held = np.unique(numbers * max(1, len(ids)) + item) // max(1, len(ids))
+        order = np.lexsort((np.bincount(held, minlength=len(vocabulary))[numbers], item))
+        rare = order[np.arange(len(order)) - firsts[item] < (size - np.ceil(least * size - 1e-9).astype(np.int64) + 1)[item]]
+        led = np.unique(numbers[rare] * max(1, len(ids)) + item[rare])
+        word, led = np.divmod(led, max(1, len(ids)))
+        return cls(ids, hashes, firsts, vocabulary, numbers, grams, np.searchsorted(at, firsts), at - firsts[item[at]], led, np.searchsorted(word, np.arange(len(vocabulary) + 1)))
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> float:
@@ -78,32 +82,64 @@ def reachable(shared: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.maximum(np.maximum.reduceat(before + gain - lowest, firsts[:-1]), 0)
 
 
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its size says."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+def _chunks(sizes: np.ndarray, most: int = TOGETHER):
+    """Runs of elements whose sizes add up to about ``most``, or one larger element."""
+    ends, low = np.cumsum(sizes), 0
+    while low < len(sizes):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + most, "right")))
+        yield slice(low, high)
+        low = high
+
+
+def _candidates(items: Items, number: np.ndarray, firsts: np.ndarray):
+    """Pairs of row and item, as row * items + item, that some word leads to, in chunks."""
+    known = np.flatnonzero(number < len(items.vocabulary))
+    held = np.unique(row_of(firsts)[known] * len(items.vocabulary) + number[known])
+    row, word = np.divmod(held, max(1, len(items.vocabulary)))
+    sizes = items.led_starts[word + 1] - items.led_starts[word]
+    for part in _chunks(sizes):
+        yield np.unique(np.repeat(row[part], sizes[part]) * len(items.ids) + items.led[runs(items.led_starts[word[part]], sizes[part])])
 
 
 def _passages(items: Items, hashes: np.ndarray, firsts: np.ndarray, least: float) -> dict[tuple[int, int], float]:
     """Score of each pair of row and item that shares a seed and scores at least ``least``;
-    the best place counts."""
+    the best place counts. Pairs are handled in chunks, so their number takes no memory."""
+    best: dict[tuple[int, int], float] = {}
+    if not len(items.seeds):
+        return best
+    number = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
+    number[items.vocabulary[number] != hashes] = len(items.vocabulary)
     grams, at = ngrams(hashes, firsts, SEED_WORDS)
-    hit, seed = items.hits(grams)
-    if not len(hit):
-        return {}
-    sizes = items.seed_starts[seed + 1] - items.seed_starts[seed]
-    places = items.places[_spread(items.seed_starts[seed], sizes)]
-    item = row_of(items.firsts)[places]
-    begin = np.repeat(at[hit], sizes) - (places - items.firsts[item])
-    row = np.repeat(row_of(firsts)[at[hit]], sizes)
+    inside = np.flatnonzero(np.isin(grams, items.seeds))
+    grams, at = grams[inside], at[inside]
+    of_row = mix(grams ^ mix(row_of(firsts)[at].astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(of_row, kind="stable")
+    of_row, at = of_row[order], at[order]
+    for pairs in _candidates(items, number, firsts):
+        row, item = np.divmod(pairs, len(items.ids))
+        for part in _chunks(np.diff(items.firsts)[item]):
+            r, i = row[part], item[part]
+            count = np.diff(items.seed_firsts)[i]
+            seed = runs(items.seed_firsts[i], count)
+            wanted = mix(items.seeds[seed] ^ mix(np.repeat(r, count).astype(np.uint64) + np.uint64(1)))
+            low, high = np.searchsorted(of_row, wanted), np.searchsorted(of_row, wanted, "right")
+            found = np.flatnonzero(high > low)
+            pair, hits = np.repeat(np.arange(len(r)), count)[found], (high - low)[found]
+            for some in _chunks(hits):
+                begin = at[runs(low[found[some]], hits[some])] - np.repeat(items.seed_places[seed[found[some]]], hits[some])
+                which = np.repeat(pair[some], hits[some])
+                _score(items, hashes, firsts, number, r[which], i[which], begin, least, best)
+    return best
+
+
+def _score(items: Items, hashes: np.ndarray, firsts: np.ndarray, number: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray, least: float, best: dict) -> None:
+    """Align items around the places where they would begin, and keep the best scores."""
     order = np.lexsort((begin, item, row))
     row, item, begin = row[order], item[order], begin[order]
-
     pairs = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (item[1:] != item[:-1])]))
     length = np.diff(items.firsts)[item[pairs]]
-    own = items.numbers[_spread(items.firsts[item[pairs]], length)]
+    own = items.numbers[runs(items.firsts[item[pairs]], length)]
     edges = np.concatenate([[0], np.cumsum(length)])
-    number = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
-    number[items.vocabulary[number] != hashes] = len(items.vocabulary)
     present, shared = np.zeros(len(items.vocabulary) + 1, bool), np.zeros(len(own), bool)
     rows = np.flatnonzero(np.diff(row[pairs], prepend=-1))
     for a, b in zip(rows.tolist(), [*rows[1:].tolist(), len(pairs)]):
@@ -113,7 +149,6 @@ def _passages(items: Items, hashes: np.ndarray, firsts: np.ndarray, least: float
         shared[edges[a] : edges[b]] = present[own[edges[a] : edges[b]]]
         present[number[firsts[r] : firsts[r + 1]]] = False
 
-    best: dict[tuple[int, int], float] = {}
     ends = np.append(pairs[1:], len(row))
     for p in np.flatnonzero(reachable(shared, edges) >= least * length).tolist():
         r, i, n = int(row[pairs[p]]), int(item[pairs[p]]), int(length[p])
@@ -129,7 +164,6 @@ def _passages(items: Items, hashes: np.ndarray, firsts: np.ndarray, least: float
                 score = align(hashes[low:high], items.words[items.firsts[i] : items.firsts[i + 1]])
                 if score >= least:
                     best[r, i] = max(best.get((r, i), 0), score)
-    return best
 
 
 def _hashed(texts: pa.Array):
@@ -144,10 +178,12 @@ def _hashed(texts: pa.Array):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy: doc_id, item_id, score.
 
-    Every run of three words of an item is a seed. Around each seed the passage is
-    aligned with the whole item, and pairs that score at least ``least`` are returned,
-    the best place for each. Everyday phrases are seeds too; a passage is left unaligned
-    only if the words it shares with the item cannot reach ``least`` in any order. A copy
+    The rarest words of an item lead to it, as many as a copy cannot lack altogether, so
+    items that merely share everyday phrases with a text are not looked at. There every
+    run of three words is a seed. Around each seed the passage is aligned with the whole
+    item, and pairs that score at least ``least`` are returned, the best place for each. A
+    passage is left unaligned only if the words it shares with the item cannot reach
+    ``least`` in any order. A copy
     edited so densely that no three words in a row remain is not found. Words compare
     with A-Z in lower case.
 
@@ -164,7 +200,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     for block in range(blocks):
         chosen = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull() & (F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))
         rows = sorted(chosen.select("item_id", "text").distinct().collect())
-        items = Items.of([r[0] for r in rows], [r[1] for r in rows])
+        items = Items.of([r[0] for r in rows], [r[1] for r in rows], least)
 
         def search(batches, items=items):
             for batch in batches:

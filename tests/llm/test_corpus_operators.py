@@ -129,6 +129,30 @@ def test_language_model_equals_plain_counts(spark, monkeypatch, bucket_tokens):
         assert r.base_score == pytest.approx(sum(np.log10((one[g[2]] + 1) / (len(learned) + len(one) + 1)) for g in grams[r.doc_id]))
 
 
+def test_leaks_equal_alignments_of_all_pairs():
+    rnd = random.Random(8)
+    stem = "which of the following is the most likely".split()
+    items = [stem + prose(rnd, rnd.randint(2, 30)).split() for _ in range(60)] + [["a", "b"], ["same"] * 6, []]
+    texts = [[]]
+    for item in items * 2:
+        copy = [w for w in item if rnd.random() > 0.1]
+        copy = [rnd.choice("xyz") if rnd.random() < 0.3 else w for w in copy]
+        texts.append(prose(rnd, 20).split() + stem * rnd.randint(0, 3) + copy + prose(rnd, 5).split())
+    hashed = lambda rows: decontaminate.Items.of([*range(len(rows))], [" ".join(r) for r in rows], 0.5)
+    block, held = hashed(items), hashed(texts)
+    runs_of = lambda words: {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+    expected = {}
+    for r, text in enumerate(texts):
+        for i, item in enumerate(items):
+            score = decontaminate.align(held.words[held.firsts[r] : held.firsts[r + 1]], block.words[block.firsts[i] : block.firsts[i + 1]])
+            if score >= 0.5 and runs_of(text) & runs_of(item):
+                expected[r, i] = score
+    found = decontaminate._passages(block, held.words, held.firsts, 0.5)
+    assert len(expected) > 50 and set(found) <= set(expected)
+    assert {k: expected[k] for k in found} == found
+    assert len(set(expected) - set(found)) <= len(expected) // 50, set(expected) - set(found)
+
+
 def test_leaks_are_found_when_edited(spark):
     rnd = random.Random(5)
     item = prose(rnd, 30)
