@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,8 @@ from lakecrawl.llm.workers import map_batches, map_column
 FEATURES = 1 << 15
 SAMPLE_ROWS = 4000
 TRAINING_TASKS = 8
+#: How many rows a label needs to be a language of the model.
+LEAST_ROWS = 3
 TEXT_WEIGHT = 60
 PRIOR_WEIGHT = 20.0
 FAR_BELOW = 4.0
@@ -46,10 +50,12 @@ def log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 0.5) / (counts.sum(-1, keepdims=True) + 0.5 * FEATURES))
 
 
-def sample_languages(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` rows of each language chosen by a hash of their ids; all if it has fewer."""
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    large = {k: n for k, n in sizes.items() if n > rows}
+def sample_languages(labelled: DataFrame, rows: int, least: int = LEAST_ROWS) -> DataFrame:
+    """About ``rows`` rows of each language chosen by a hash of their ids; all if it has
+    fewer, and none if it has under ``least``."""
+    sizes = materialize(labelled.groupBy("lang").count(), "language-sizes").where(F.col("count") >= least).select("lang", "count")
+    labelled = labelled.join(F.broadcast(sizes.select("lang")), "lang", "left_semi")
+    large = {lang: n for lang, n in sizes.collect() if n > rows}
     if not large:
         return labelled
     size = F.try_element_at(F.create_map(*[F.lit(x) for pair in large.items() for x in pair]), F.col("lang"))
@@ -60,7 +66,8 @@ def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
     """A model of every language in ``labelled`` (id, text and lang).
 
     It comes from about ``rows`` rows of each language, so its cost grows with the
-    number of languages but not with the table. Each text is also compared with the
+    number of languages but not with the table. A label on under ``LEAST_ROWS`` rows is
+    taken for a slip and is no language. Each text is also compared with the
     others of its language, to know what the language's own texts usually reach.
     """
     chosen = sample_languages(labelled.where("lang IS NOT NULL AND octet_length(text) > 2"), rows)
@@ -156,8 +163,9 @@ def identify(docs: DataFrame, model: Model, text: Column, host: Column, declared
     their host no vote. New columns replace those of the same name.
 
     Votes are combined before the shuffle and there is one row per host, so a host with
-    a third of all rows is no hot spot in counting; the tables of votes are small beside
-    the rows, and Spark broadcasts or splits the joins by their real sizes.
+    a third of all rows is no hot spot in counting. The votes for each context of host,
+    declaration and suffix are put together without texts; then the rows meet them in one
+    join, which Spark broadcasts or splits by its real sizes.
     """
     names = model.names
     n = len(names)
@@ -176,9 +184,16 @@ def identify(docs: DataFrame, model: Model, text: Column, host: Column, declared
     known = {int(k): v for k, v in all_votes}
     total = sum(known.values())
     world = [(known.get(k, 0) + 1) / (total + n) for k in range(n)]
+    keys = ("host", "domain", "declared", "suffix")
+    contexts = votes.select(*keys).distinct()
+    for key in keys:
+        # Rows without a key have no votes to meet, and would all meet in one task.
+        known_key = contexts.where(F.col(key).isNotNull()).join(by(key), key, "left")
+        contexts = known_key.unionByName(contexts.where(F.col(key).isNull()), allowMissingColumns=True)
+    contexts = materialize(contexts.select(*[F.col(k).alias(f"{k}_known") for k in keys], *[f"{k}_votes" for k in keys]), "language-contexts")
     rows = docs.select(F.struct("*").alias("row"), *evidence).withColumns(derived)
-    for key in ("host", "domain", "declared", "suffix"):
-        rows = rows.join(by(key), key, "left")
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"{k}_known")) for k in keys])
+    rows = rows.join(contexts, same, "left")
     everywhere = F.array(*map(F.lit, world))
     prior = _smoothed(F.col("host_votes"), _smoothed(F.col("domain_votes"), everywhere))
     trust = lambda key: F.zip_with(_smoothed(F.col(f"{key}_votes"), everywhere), everywhere, lambda a, b: F.log(a / b))
