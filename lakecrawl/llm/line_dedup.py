@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecrawl.llm.scratch import materialize
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -38,8 +40,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lines and don't count as documents. Rows with the same id are one document.
 
     Only keys and positions are exploded and shuffled; each text moves once, to
-    meet the positions it loses. Counts are combined before the shuffle, so a line
-    that a third of all documents hold is no hot spot.
+    meet the positions it loses. Counts are combined before the shuffle, and both sides
+    of the join are written tables, so Spark can split a line that a third of all
+    documents hold among tasks.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = (
@@ -49,11 +52,13 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where(F.length("key") >= min_chars)
         .select("id", "version", "pos", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"))
     )
+    lines = materialize(lines, "lines")
     shared = (
         lines.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.min("id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    shared = materialize(shared, "shared-lines")
     dropped = (
         lines.join(shared, ["h1", "h2"]).where(F.col("id") > F.col("keeper"))
         .groupBy("id", "version").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
