@@ -108,11 +108,11 @@ def repeated_shingles(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
                     ranked = keys[known] | (FREQUENT + at[known] * (FREQUENT - 1) // len(often)).astype(U) << U(HASH_BITS)
                 rows = [(name % buckets, name, own, np.bincount(row, minlength=n), _pack(row[known], 3), ranked.astype("<u8").tobytes())]
                 keys, row = keys[~known], row[~known]
-                edges = [0, *np.searchsorted(keys, np.arange(1, buckets, dtype=U) * U((1 << HASH_BITS) // buckets)).tolist(), len(keys)]
-                for b in range(buckets):
-                    if edges[b + 1] > edges[b]:
-                        near, place = np.unique(row[edges[b] : edges[b + 1]], return_inverse=True)
-                        rows.append((b, name, own[near], None, _pack(place, 3), _pack(keys[edges[b] : edges[b + 1]], 6)))
+                bucket = np.minimum(keys // U((1 << HASH_BITS) // buckets), U(buckets - 1)).astype(np.int64)
+                edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+                for a, b in zip(edges.tolist(), edges[1:].tolist()):
+                    near, place = np.unique(row[a:b], return_inverse=True)
+                    rows.append((int(bucket[a]), name, own[near], None, _pack(place, 3), _pack(keys[a:b], 6)))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), dealt_schema.types)], schema=dealt_schema)
 
     def meet(table: pa.Table) -> pa.Table:
@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     Two documents link when they share 75 % of their distinct 5-word shingles (words
     have A-Z in lower case; a shorter text is one shingle). ``component_id`` is the
     smallest id that links reach. Texts without words link with nothing. ``docs`` has
-    doc_id and text; rows with the same id have to be copies and give one row.
+    doc_id and text; rows with the same id have to be copies and give one row. Rows with
+    a null id have no name to link by and give no row.
 
     The join is a T-occurrence search in the manner of DivideSkip. A similar document
     has to occur in T = 75 % of a document's inverted lists. So at least one of the
@@ -241,6 +242,7 @@ def near_duplicates(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group."""
+    """``docs`` with only the document of the smallest id of each group. Rows with a null
+    id stay."""
     extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(materialize(extra, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
