@@ -40,7 +40,7 @@ class Items:
     led_starts: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str], least: float) -> Items:
+    def of(cls, ids: list[int], texts: list[str], least: float = 0.5) -> Items:
         """An item of n words can score ``least`` only with least * n of them, so of its
         n - least * n + 1 rarest words a passage has to hold one: only these lead to it."""
         raw, offsets = column_bytes(pa.array(texts, pa.string()))

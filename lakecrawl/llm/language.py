@@ -54,7 +54,7 @@ def sample_languages(labelled: DataFrame, rows: int, least: int = LEAST_ROWS) ->
     """About ``rows`` rows of each language chosen by a hash of their ids; all if it has
     fewer, and none if it has under ``least``."""
     sizes = materialize(labelled.groupBy("lang").count(), "language-sizes").where(F.col("count") >= least).select("lang", "count")
-    labelled = labelled.join(F.broadcast(sizes.select("lang")), "lang", "left_semi")
+    labelled = labelled.join(sizes.select("lang"), "lang", "left_semi")
     large = {lang: n for lang, n in sizes.collect() if n > rows}
     if not large:
         return labelled
