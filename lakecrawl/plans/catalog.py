@@ -2,12 +2,14 @@
 
 Each crawled table is registered twice:
 
-- in ``<database>_raw``, an external ``text`` table over the table's folder
-  (its location), limited with ``pathGlobFilter`` to the table's own files
-  when the folder also holds other tables or unknown files;
+- in ``<database>_raw``, an external ``text`` or ``csv`` table of whole lines over
+  the table's folder (its location);
 - in ``<database>``, a view with the table's name and inferred schema, which
   keeps only the crawler's records (csv lines with the header's cell count,
-  complete JSON objects) and converts them to the inferred types.
+  complete JSON objects) and converts them to the inferred types. Where the folder
+  also holds other tables or unknown files, the view keeps the lines of the table's
+  own files by a semi-join with ``<database>_raw.crawled_files``, the files that the
+  latest crawl found, so file names stay in tables.
 
 So a scan by name returns exactly the records the crawl counted, whatever
 columns a query selects, and the format, location and schema all come from
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import json_object_test
+from lakecrawl.operators.discovery import file_name
 from lakecrawl.operators.inference import quote_name
 from lakecrawl.plans.crawl import CrawlResult
+from lakecrawl.session import work_dir
 
 RAW_SUFFIX = "_raw"
 #: Reader options that give each line of a CSV file but its first as one text column.
@@ -34,37 +38,25 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _glob_escape(name: str) -> str:
-    return "".join("\\" + ch if ch in "{}[]*?,\\" else ch for ch in name)
+def shared_folders(files: DataFrame) -> DataFrame:
+    """Folders whose files belong to several tables, or to one and none."""
+    table = F.coalesce(F.col("table_name"), F.lit("\u0000unknown"))
+    return files.groupBy("folder").agg(F.min(table).alias("first"), F.max(table).alias("last")).where("first <> last").select("folder")
 
 
 def table_definitions(result: CrawlResult) -> list[dict]:
-    """Per table: name, format, folder, DDL schema, file names when the folder
-    is shared, and the statistics to record. One entry per table and column
-    reaches the driver; file names only for tables in shared folders.
+    """Per table: name, format, folder, DDL schema, whether its folder is shared, and the
+    statistics to record. One entry per table and column reaches the driver.
 
     Tables with two columns of one name, ignoring case, are left out: no query
     could tell these columns apart."""
-    files = result.files.filter(F.col("classification").isNotNull())
-    shared = (
-        files.groupBy("folder")
-        .agg(F.countDistinct(F.coalesce(F.col("table_name"), F.lit("\u0000unknown"))).alias("n"))
-        .filter(F.col("n") > 1)
-        .select("folder")
-    )
-    names = (
-        files.filter(F.col("table_name").isNotNull())
-        .join(shared, "folder", "left_semi")
-        .groupBy("table_name")
-        .agg(F.sort_array(F.collect_list(F.regexp_extract("path", r"([^/]*)$", 1))).alias("names"))
-    )
     cols = result.columns.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name", "sql_type"))).alias("cols")
     )
     rows = (
         result.tables.select("table_name", "classification", "folder", "record_count", "avg_record_size", "file_count", "header")
         .join(cols, "table_name", "left")
-        .join(names, "table_name", "left")
+        .join(shared_folders(result.files).withColumn("shared", F.lit(True)), "folder", "left")
         .collect()
     )
     out = []
@@ -74,14 +66,17 @@ def table_definitions(result: CrawlResult) -> list[dict]:
         schema = ", ".join(f"{quote_name(c.column_name)} {c.sql_type}" for c in (r.cols or []))
         out.append(dict(
             table_name=r.table_name, classification=r.classification, folder=r.folder, schema=schema,
-            names=r.names, record_count=r.record_count, avg_record_size=r.avg_record_size,
+            shared=bool(r.shared), record_count=r.record_count, avg_record_size=r.avg_record_size,
             cols=r.cols or [], header=r.header,
         ))
     return out
 
 
-def _view_sql(d: dict, raw: str) -> str:
+def _view_sql(d: dict, raw: str, crawled: str) -> str:
     cols = d["cols"]
+    if d["shared"]:
+        # The names in _metadata are encoded as in a URL, but with plus signs as they are.
+        raw = f"(SELECT value FROM {raw} WHERE url_decode(replace(_metadata.file_name, '+', '%2B')) IN (SELECT file_name FROM {crawled} WHERE table_name = {_lit(d['table_name'])}))"
     if d["classification"] == "csv":
         n = len(d["header"].split(","))
         exprs = ", ".join(
@@ -100,18 +95,16 @@ def _view_sql(d: dict, raw: str) -> str:
 
 
 def definition(d: dict, location: str) -> str:
-    """A fingerprint of what a registration reads: location, files, header, schema."""
+    """A fingerprint of what a registration reads: location, header, schema."""
     import hashlib
 
-    text = "\n".join([location, ",".join(d["names"] or []), d["header"] or "", d["schema"]])
+    text = "\n".join([location, str(d["shared"]), d["header"] or "", d["schema"]])
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
 def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at: str) -> None:
     csv = d["classification"] == "csv"
     options = {"lineSep": "\n"} | (WHOLE_LINES if csv else {"wholetext": "false"})
-    if d["names"]:
-        options["pathGlobFilter"] = "{" + ",".join(_glob_escape(n) for n in d["names"]) + "}"
     opts = ", ".join(f"{quote_name(k)} {_lit(v)}" for k, v in options.items())
     props = {
         "classification": d["classification"],
@@ -129,10 +122,24 @@ def _create(spark: SparkSession, database: str, d: dict, root: str, updated_at:
     spark.sql(f"DROP TABLE IF EXISTS {raw}")
     spark.sql(f"CREATE TABLE {raw} (value string) USING {'csv' if csv else 'text'} OPTIONS ({opts}) LOCATION {_lit(location)}")
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_name(database)}.{quote_name(d['table_name'])} TBLPROPERTIES ({tprops}) AS {_view_sql(d, raw)}"
+        f"CREATE OR REPLACE VIEW {quote_name(database)}.{quote_name(d['table_name'])} TBLPROPERTIES ({tprops}) AS {_view_sql(d, raw, crawled_files(database))}"
     )
 
 
+def crawled_files(database: str) -> str:
+    """The name of the table of files that the latest crawl found in shared folders."""
+    return f"{quote_name(database + RAW_SUFFIX)}.crawled_files"
+
+
+def _register_files(spark: SparkSession, result: CrawlResult, database: str) -> None:
+    """Write which table each file of a shared folder belongs to, and point the catalog to it."""
+    files = result.files.where("table_name IS NOT NULL").join(shared_folders(result.files), "folder", "left_semi")
+    out = work_dir(spark, "crawled-files")
+    files.select("table_name", file_name(F.col("path")).alias("file_name")).write.parquet(out)
+    spark.sql(f"DROP TABLE IF EXISTS {crawled_files(database)}")
+    spark.sql(f"CREATE TABLE {crawled_files(database)} (table_name string, file_name string) USING parquet LOCATION {_lit(out)}")
+
+
 def register_crawl(
     spark: SparkSession,
     result: CrawlResult,
@@ -144,7 +151,7 @@ def register_crawl(
     """Register or update the crawl's tables in ``database``.
 
     A table already registered is left as it is unless named in ``replace``
-    or its definition (location, files, header, schema) differs from the
+    or its definition (location, header, schema) differs from the
     crawl's, in which case it is registered again; files are never touched. A table
     that returns loses its deprecated mark. Tables named in ``deprecate`` stay registered and are
     marked ``deprecated`` in their properties. Safe to rerun. Returns
@@ -154,6 +161,7 @@ def register_crawl(
     deprecate = deprecate or set()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database + RAW_SUFFIX)}")
+    _register_files(spark, result, database)
     now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
     existing = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
     for d in table_definitions(result):

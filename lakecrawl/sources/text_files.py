@@ -8,11 +8,18 @@ folder tree.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecrawl.sinks.files import relative_path
 
+#: Bytes of a file that one task reads, bytes read at once, and small files read by one task.
+BLOCK_BYTES = 64 << 20
+PIECE_BYTES = 4 << 20
+FILES_TOGETHER = 500
+
 
 def list_tree(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """List every file under ``root`` at any depth without reading contents.
@@ -35,34 +42,113 @@ def list_tree(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, root: str, files: DataFrame, prefix: str = "") -> DataFrame:
-    """Number the text lines of the files under ``root``.
+def _open(root: str):
+    """A function that opens a file under ``root`` by its relative path."""
+    from pyarrow import fs
+
+    store, base = fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", root))
+    return lambda path: store.open_input_file(f"{base.rstrip('/')}/{path}")
+
+
+def lines_of_block(file, start: int, end: int, piece: int = PIECE_BYTES):
+    """Lists of the lines that begin at the offsets from ``start`` to ``end``.
 
-    Spark splits large files into blocks read by different tasks. Within one
-    block, rows keep their order and ``monotonically_increasing_id`` grows by
-    one per row, so a line's number is its offset inside the block plus the
-    number of lines in the file's earlier blocks. Those offsets come from a
-    per-block count (one row per block), joined back; no task ever holds a
-    whole file. ``files`` supplies each path's etag.
+    Only a newline ends a line. The last line is read to its end, also behind ``end``.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.concat(F.lit(prefix), relative_path(F.col("_metadata.file_path"), root)).alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    lines = number_lines(raw)
-    return lines.join(files.select("path", "etag"), "path").select("path", "etag", "line_no", "line")
+    at = max(start - 1, 0)
+    file.seek(at)
+    held, inside = [], start == 0
+    while at < end:
+        data = file.read(piece)
+        lines = data.split(b"\n")
+        if len(lines) > 1 or not data:
+            held.append(lines[0])
+            lines[0] = b"".join(held)
+            held = [lines.pop()] if data else []
+            if not data and not lines[0]:
+                return
+            if not inside:
+                at += len(lines.pop(0)) + 1
+                inside = True
+            size = sum(map(len, lines)) + len(lines)
+            while lines and at + size - len(lines[-1]) - 1 >= end:
+                size -= len(lines.pop()) + 1
+                data = b""
+            at += size
+            yield lines
+            if not data:
+                return
+        else:
+            held.append(data)
+
+
+def _string_array(lines: list[bytes]):
+    import pyarrow as pa
+
+    try:
+        return pa.array(lines, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([line.decode("utf-8", "replace") for line in lines], pa.string())
+
+
+def read_lines(spark: SparkSession, root: str, files: DataFrame, prefix: str = "", block: int = BLOCK_BYTES) -> DataFrame:
+    """The numbered text lines ``(path, etag, line_no, line)`` of the listed files only.
+
+    ``files`` has path, etag and size_bytes as :func:`list_tree` gives them. No other file
+    under ``root`` is opened, and no list of names leaves the executors: the table of files
+    is dealt to tasks in blocks, so a huge file is read by many of them. For files of
+    several blocks the newlines are counted first, which gives each block its first line's
+    number. Only a newline ends a line, and bytes that aren't UTF-8 become U+FFFD.
+    """
+    import pyarrow as pa
+
+    wanted = files.select("path", "etag", "size_bytes").where("size_bytes > 0")
+    total = wanted.agg(F.sum("size_bytes").alias("bytes"), F.count("*").alias("files"), F.max("size_bytes").alias("largest")).first()
+    tasks = max((total.bytes or 0) // block, total.files // FILES_TOGETHER) + 1
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block).cast("long"))
+    blocks = wanted.select("path", "etag", "size_bytes", F.explode(starts).alias("start")).withColumn("end", F.least(F.col("start") + block, "size_bytes")).drop("size_bytes")
+
+    def count(batches):
+        open_file = _open(root)
+        for batch in batches:
+            counts = []
+            for path, start, end in zip(*(batch.column(c).to_pylist() for c in ("path", "start", "end"))):
+                with open_file(path[len(prefix):]) as file:
+                    at, found = max(start - 1, 0), 0
+                    file.seek(at)
+                    while at < end - 1:
+                        data = file.read(min(PIECE_BYTES, end - 1 - at))
+                        at, found = at + len(data), found + data.count(b"\n")
+                counts.append(found)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("start"), pa.array(counts, pa.int64())], ["path", "start", "n"])
+
+    def read(batches):
+        open_file = _open(root)
+        for batch in batches:
+            for path, etag, start, end, line_no in zip(*(batch.column(c).to_pylist() for c in ("path", "etag", "start", "end", "first"))):
+                with open_file(path[len(prefix):]) as file:
+                    for lines in lines_of_block(file, start, end):
+                        n = len(lines)
+                        yield pa.RecordBatch.from_arrays([pa.array([path] * n), pa.array([etag] * n), pa.array(range(line_no, line_no + n), pa.int64()), _string_array(lines)], ["path", "etag", "line_no", "line"])
+                        line_no += n
+
+    first = F.lit(1).cast("long").alias("first")
+    if (total.largest or 0) > block:
+        large = blocks.join(wanted.where(F.col("size_bytes") > block).select("path"), "path", "left_semi")
+        counts = large.repartition(tasks, "path", "start").mapInArrow(count, "path string, start long, n long")
+        earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.select("path", "start", (F.coalesce(F.sum("n").over(earlier) + 1, F.lit(0)) + 1).alias("first"))
+        blocks = blocks.join(counts, ["path", "start"], "left").withColumn("first", F.coalesce("first", F.lit(1).cast("long")))
+    else:
+        blocks = blocks.withColumn("first", first)
+    return blocks.repartition(tasks, "path", "start").mapInArrow(read, "path string, etag string, line_no long, line string")
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
     """``(path, line_no, line)`` from ``(path, block_start, row_id, line)`` rows,
     where ``row_id`` is ``monotonically_increasing_id`` taken right after the
-    scan. See :func:`read_lines`."""
+    scan. A line's number is its offset inside its block plus the number of lines in the
+    file's earlier blocks."""
     blocks = raw.groupBy("path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
