@@ -9,14 +9,17 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import cell_count, is_json_object
 from lakecrawl.functions.json_text import array_to_json
 from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats, history
-from lakecrawl.operators.mapping import apply_mapping, default_mapping, mapping_entries, validate_mappings
+from lakecrawl.operators.mapping import MappingEntry, apply_mapping, default_mapping, mapping_entries, validate_mappings
 from lakecrawl.plans.crawl import CrawlResult, crawl, crawl_files, crawl_report
+from lakecrawl.plans.file_tables import compact_tables, compacted_lines, sync_table
 from lakecrawl.plans.incremental import csv_rows_by_header, json_rows_by_name
 from lakecrawl.session import read_table, work_dir
 from lakecrawl.sinks.csv import read_csv, rename_dotted, write_csv
@@ -213,6 +216,34 @@ def read_evolved_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select(*[f.name for f in schema.fields], F.col("path").alias("source_path"))
 
 
+def sync_weather_files(spark: SparkSession, root: str, table: str, entries: list[MappingEntry]) -> DataFrame:
+    """One table of all weather files under ``root``, in step with them.
+
+    Weather files are those whose header has every source of the weather mapping, in any
+    case and order. Rain is read as a fraction, ``arcint`` keeps its width, and
+    ``solarrad``, which only newer loggers send, is added.
+    """
+    types = {"rain": "double", "arcint": "long"}
+    wide = [replace(e, source_type=types.get(e.source_path, e.source_type), target_type=types.get(e.source_path, e.target_type)) for e in entries]
+    wide.append(MappingEntry(len(entries) + 1, "solarrad", "double", "solarrad", "double"))
+    required = [e.source_path for e in entries]
+    return sync_table(spark, root, table, lambda lines: csv_rows_by_header(lines, wide, required))
+
+
+def compact_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each crawl-2 table's files rewritten as few large ones, and what these hold."""
+    lines, listed = _lines(spark, tables_dir), _listing(spark, tables_dir, 2)
+    files = discovery.group_parts_by_header(discovery.classify_files(listed, lines), ROOT)
+    out = work_dir(spark, "compacted")
+    after = compact_tables(spark, files, lines, out).groupBy("table_name").agg(F.count("*").alias("files_after"))
+    held = compacted_lines(spark, out).groupBy("table_name", "line").agg(F.count("*").alias("n"))
+    held = held.groupBy("table_name").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct"))
+    before = files.where("table_name IS NOT NULL").groupBy("table_name").agg(F.count("*").alias("files_before"))
+    return before.join(after, "table_name", "left").join(held, "table_name", "left").select(
+        "table_name", "files_before", "files_after", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"), F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")
+    )
+
+
 # -- listings and routing ------------------------------------------------------
 
 def diff_file_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
