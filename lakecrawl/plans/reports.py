@@ -9,6 +9,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from lakecrawl.operators.mapping import MappingEntry, apply_mapping, default_map
 from lakecrawl.plans.crawl import CrawlResult, crawl, crawl_files, crawl_report
 from lakecrawl.plans.file_tables import compact_tables, compacted_lines, sync_table
 from lakecrawl.plans.incremental import csv_rows_by_header, json_rows_by_name
+from lakecrawl.plans.landing import convert_declared, crawl_folder, describe_tables, read_published
 from lakecrawl.session import read_table, work_dir
 from lakecrawl.sinks.csv import read_csv, rename_dotted, write_csv
 
@@ -244,6 +246,27 @@ def compact_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def crawl_and_convert_folder(spark: SparkSession, root: str, mappings: dict[str, list[MappingEntry]]) -> DataFrame:
+    """Crawl a folder, convert each subfolder's table by its mapping into one shared output,
+    and report how full each output column is when read back.
+
+    The descriptions of the registered tables are kept beside the crawl's result.
+    """
+    state, out = work_dir(spark, "declared-crawl"), work_dir(spark, "declared-csv")
+    result, _ = crawl_folder(spark, root, state, "declared", name="declared")
+    describe_tables(spark, result, "declared").write.parquet(f"{state}/descriptions")
+    convert_declared(spark, result, root, mappings, out)
+    parts = []
+    for dataset, entries in mappings.items():
+        rows = read_published(spark, out, entries)
+        columns = profile.profile_exact(rows).select(
+            F.lit(dataset).alias("dataset"), F.col("position").cast("int").alias("position"), "column_name", "data_type",
+            "n_rows", (F.col("n_rows") - F.col("null_count")).alias("n_filled"), F.col("distinct_count").alias("n_distinct"),
+        )
+        parts.append(columns)
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 # -- listings and routing ------------------------------------------------------
 
 def diff_file_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +328,7 @@ def upsert_weather_by_station_time(spark: SparkSession, tables_dir: str) -> Data
 
 def profile_columns_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, null count, distinct count and numeric range of every weather column."""
-    return profile.profile_exact(weather(spark, tables_dir))
+    return profile.profile_exact(weather(spark, tables_dir)).drop("n_rows")
 
 
 def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
