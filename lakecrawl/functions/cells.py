@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Kinds of a CSV cell, ordered so that the widest kind of a column wins.
 CELL_EMPTY, CELL_BIGINT, CELL_DOUBLE, CELL_STRING = 0, 1, 2, 3
-CELL_KIND_NAMES = {CELL_EMPTY: "string", CELL_BIGINT: "bigint", CELL_DOUBLE: "double", CELL_STRING: "string"}
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -41,7 +40,8 @@ def json_object_test(column: str) -> str:
     """SQL that is true when a text column holds exactly one complete JSON object.
 
     The text has to stay one value both as an array's only element and as an object's
-    only field, which rules out anything before or after it.
+    only field, which rules out anything before or after it. Spark's JSON functions decide
+    what a value is, so single quotes and raw tabs inside strings pass.
     """
     return (
         f"coalesce(ltrim({column}) LIKE '{{%' AND json_array_length(concat('[', {column}, ']')) = 1"

@@ -19,11 +19,12 @@ fields in document order (smallest position within a record).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import CELL_BIGINT, CELL_DOUBLE, CELL_EMPTY, CELL_STRING, cell_kind, split_cells
-from lakecrawl.session import work_dir
 
 SUMMARY_COLUMNS = ["path", "etag", "col_path", "position", "kinds", "min_int", "max_int"]
 
@@ -72,102 +73,78 @@ def csv_header_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def _value_kind(v: Column) -> Column:
-    """Kind of one JSON value held as a variant."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
-        .when(schema == "BIGINT", F.lit("int"))
-        .when(schema.startswith("DECIMAL(") & schema.endswith(",0)"), F.lit("bigint_overflow"))
-        .when(schema.startswith("DECIMAL(") | (schema == "DOUBLE") | (schema == "FLOAT"), F.lit("double"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("OBJECT<"), F.lit("object"))
-        .when(schema.startswith("ARRAY<"), F.lit("array"))
-        .otherwise(F.lit("string"))
-    )
+class _Field:
+    """What a batch's records hold at one place: kinds of value, integer range, position."""
 
+    __slots__ = ("position", "kinds", "low", "high", "inside")
 
-def _children(level: DataFrame) -> DataFrame:
-    """Expand each object or array text of a level into its child values.
+    def __init__(self):
+        self.position, self.kinds, self.low, self.high, self.inside = 1 << 30, set(), None, None, {}
 
-    An object's entries are parsed twice from the same text, as variants (for
-    the kind of each value) and as raw text (to recurse with document order);
-    both keep the document's key order. Array elements get the path step
-    ``[]`` and position 0.
-    """
-    obj = level.filter(F.col("container") == "object").select(
-        "path", "etag", "col_path",
-        F.from_json(F.col("text"), "map<string,variant>").alias("mv"),
-        F.from_json(F.col("text"), "map<string,string>").alias("ms"),
-    )
-    obj = obj.select(
-        "path", "etag", "col_path",
-        F.posexplode(F.arrays_zip(F.map_keys("mv").alias("k"), F.map_values("mv").alias("v"), F.map_values("ms").alias("t"))).alias("pos", "e"),
-    ).select(
-        "path", "etag",
-        F.concat(F.col("col_path"), F.array(F.col("e.k"))).alias("col_path"),
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("e.v").alias("v"),
-        F.col("e.t").alias("text"),
-    )
-    arr = level.filter(F.col("container") == "array").select(
-        "path", "etag", "col_path",
-        F.from_json(F.col("text"), "array<variant>").alias("av"),
-        F.from_json(F.col("text"), "array<string>").alias("as"),
-    )
-    arr = arr.select(
-        "path", "etag", "col_path",
-        F.explode(F.arrays_zip(F.col("av").alias("v"), F.col("as").alias("t"))).alias("e"),
-    ).select(
-        "path", "etag",
-        F.concat(F.col("col_path"), F.array(F.lit("[]"))).alias("col_path"),
-        F.lit(0).alias("position"),
-        F.col("e.v").alias("v"),
-        F.col("e.t").alias("text"),
-    )
-    both = obj.unionByName(arr)
-    kind = _value_kind(F.col("v"))
-    return both.select(
-        "path", "etag", "col_path", "position", kind.alias("kind"),
-        F.when(kind == "int", F.col("v").try_cast("bigint")).alias("ival"),
-        F.when(kind.isin("object", "array"), kind).alias("container"),
-        F.col("text"),
-    )
+    def child(self, step: str, position: int) -> _Field:
+        field = self.inside.get(step)
+        if field is None:
+            field = self.inside[step] = _Field()
+        field.position = min(field.position, position)
+        return field
+
+    def add(self, value) -> None:
+        kind = _KIND_OF[type(value)]
+        if kind == "int":
+            if not -(2**63) <= value < 2**63:
+                kind = "bigint_overflow"
+            else:
+                self.low, self.high = (value, value) if self.low is None else (min(self.low, value), max(self.high, value))
+        self.kinds.add(kind)
+        if kind == "object":
+            for position, (name, inner) in enumerate(value.items(), 1):
+                self.child(name, position).add(inner)
+        elif kind == "array":
+            for inner in value:
+                self.child("[]", 0).add(inner)
+
+    def rows(self, above: tuple[str, ...] = ()):
+        for step, field in self.inside.items():
+            yield [*above, step], field.position, sorted(field.kinds), field.low, field.high
+            yield from field.rows((*above, step))
+
+
+_KIND_OF = {type(None): "null", bool: "boolean", int: "int", float: "double", str: "string", dict: "object", list: "array"}
 
 
 def json_file_summaries(records: DataFrame) -> DataFrame:
     """Per json file version and field path: kinds, integer range, position.
 
-    ``records`` holds ``(path, etag, line)`` for lines that are complete
-    objects. Levels of nesting are expanded one at a time; each level is
-    summarised with a map-side combined aggregation, and its objects and arrays
-    are written to shared storage, where the next level starts, at any depth.
+    ``records`` holds ``(path, etag, line)`` for lines that are complete objects. Each
+    line is parsed once, at whatever depth it nests, and each batch of lines gives a few
+    rows per file and field, which are merged after that. An element of an array has the
+    path step ``[]`` and position 0. A line that only a lenient parser reads, such as one in
+    single quotes, adds no fields.
     """
-    level = records.select(
-        "path", "etag", F.array().cast("array<string>").alias("col_path"),
-        F.lit("object").alias("container"), F.col("line").alias("text"),
+
+    def summarise(batches):
+        for batch in batches:
+            files: dict[tuple[str, str], _Field] = {}
+            for path, etag, line in zip(*(column.to_pylist() for column in batch.columns)):
+                try:
+                    record = json.loads(line, strict=False)
+                except (ValueError, RecursionError):
+                    continue
+                files.setdefault((path, etag), _Field()).add(record)
+            found = [(*file, *row) for file, field in files.items() for row in field.rows()]
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*found) if found else [[]] * len(kinds), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, SUMMARY_COLUMNS)
+
+    import pyarrow as pa
+
+    kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.int32(), pa.list_(pa.string()), pa.int64(), pa.int64()]
+    parts = records.select("path", "etag", "line").mapInArrow(
+        summarise, "path string, etag string, col_path array<string>, position int, kinds array<string>, min_int long, max_int long"
     )
-    summaries = []
-    while True:
-        kids = _children(level)
-        summary = kids.groupBy("path", "etag", "col_path").agg(
-            F.min("position").alias("position"),
-            F.collect_set("kind").alias("kinds"),
-            F.min("ival").alias("min_int"),
-            F.max("ival").alias("max_int"),
-        )
-        summaries.append(summary)
-        deeper = work_dir(records.sparkSession, "json-level")
-        nested = kids.filter(F.col("container").isNotNull()).select("path", "etag", "col_path", "container", "text")
-        nested.write.parquet(deeper)
-        level = records.sparkSession.read.schema(nested.schema).parquet(deeper)
-        if level.isEmpty():
-            break
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out.select(*SUMMARY_COLUMNS)
+    return parts.groupBy("path", "etag", "col_path").agg(
+        F.min("position").alias("position"), F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"),
+        F.min("min_int").alias("min_int"), F.max("max_int").alias("max_int"),
+    ).select(*SUMMARY_COLUMNS)
 
 
 def merge_summaries(summaries: DataFrame, file_tables: DataFrame) -> DataFrame:

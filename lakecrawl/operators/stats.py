@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from lakecrawl.functions.cells import cell_count, is_json_object
 
+#: Bytes of a table that are parsed for an estimate, and neighbouring lines taken together.
+SAMPLE_BYTES = 64 << 20
+LINES_TOGETHER = 100
+
 
 def table_stats(tables: DataFrame) -> DataFrame:
     """Exact record count and average record size per table of a crawl.
@@ -18,22 +22,26 @@ def table_stats(tables: DataFrame) -> DataFrame:
     return tables.select("table_name", "record_count", "avg_record_size")
 
 
-def estimate_table_stats(files: DataFrame, lines: DataFrame, every: int = 2) -> DataFrame:
+def estimate_table_stats(files: DataFrame, lines: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Estimated record count and average record size per table.
 
-    As crawlers do for very large tables, only one record line in ``every`` is
-    parsed, evenly through each file from its first record on. The sample gives bytes per record, which scales
+    As crawlers do for very large tables, only about ``sample_bytes`` of a table are
+    parsed: runs of lines chosen by a hash of their place, so from all over its files.
+    Smaller tables are parsed in full. The sample gives bytes per record, which scales
     the table's total data bytes (known from the listing) to a record count.
     ``files`` is a crawl's file table with ``table_name``.
     """
     tagged = files.filter(F.col("table_name").isNotNull()).select(
-        "path", "etag", "table_name", "classification", "header",
+        "path", "etag", "table_name", "classification",
         F.when(F.col("classification") == "csv", F.size(F.split("header", ",", -1))).alias("n_header"),
-        "size_bytes", "header_bytes",
+        (F.col("size_bytes") - F.col("header_bytes")).alias("data_bytes"),
     )
-    tagged_lines = lines.join(tagged.select("path", "etag", "table_name", "classification", "n_header"), ["path", "etag"])
+    totals = tagged.groupBy("table_name").agg(F.sum("data_bytes").alias("data_bytes"))
+    shares = totals.select("table_name", F.greatest(F.lit(1), F.floor(F.col("data_bytes") / sample_bytes)).alias("shares"))
+    tagged_lines = lines.join(tagged.drop("data_bytes").join(shares, "table_name"), ["path", "etag"])
     first = F.when(F.col("classification") == "json", 1).otherwise(2)
-    body = tagged_lines.filter((F.col("line_no") >= first) & ((F.col("line_no") - first) % every == 0))
+    chosen = F.pmod(F.xxhash64("path", F.floor(F.col("line_no") / LINES_TOGETHER)), F.col("shares")) == 0
+    body = tagged_lines.filter((F.col("line_no") >= first) & chosen)
     is_record = F.when(F.col("classification") == "csv", cell_count(F.col("line")) == F.col("n_header")).otherwise(
         is_json_object("line")
     )
@@ -41,9 +49,6 @@ def estimate_table_stats(files: DataFrame, lines: DataFrame, every: int = 2) ->
         F.sum(is_record.cast("long")).alias("s_records"),
         F.sum(F.octet_length("line") + 1).alias("s_bytes"),
     )
-    totals = tagged.groupBy("table_name").agg(
-        F.sum(F.col("size_bytes") - F.col("header_bytes")).alias("data_bytes")
-    )
     out = totals.join(sample, "table_name", "left")
     avg = F.when(F.col("s_records") > 0, F.col("s_bytes") / F.col("s_records"))
     return out.select(

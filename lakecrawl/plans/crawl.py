@@ -14,6 +14,7 @@ results; an incremental re-crawl only reads lines of new or changed versions.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,9 @@ class CrawlResult:
         return CrawlResult(*[spark.read.parquet(f"{path}/{n}") for n in CrawlResult.PARTS])
 
 
-def crawl_files(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classify and summarise the data files of a listing.
+def crawl_files(listing: DataFrame, lines: DataFrame, infer: tuple[str, ...] = ("csv", "json")) -> tuple[DataFrame, DataFrame]:
+    """Classify the data files of a listing, count their records and summarise the values
+    of those whose class is in ``infer``.
 
     Returns ``(files, summaries)`` keyed by file version, independent of how
     files are grouped into tables, so they can be saved and reused. The lines
@@ -102,21 +104,20 @@ def crawl_files(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
         ).otherwise(F.lit(0)).cast("bigint").alias("header_bytes"),
     )
     records = tagged.filter("is_record")
-    csv_sum = csv_file_summaries(records.filter(F.col("classification") == "csv").select("path", "etag", "header", "line"))
-    csv_sum = csv_sum.unionByName(csv_header_summaries(info.filter(F.col("classification") == "csv")))
-    json_sum = json_file_summaries(records.filter(F.col("classification") == "json").select("path", "etag", "line"))
-    return files, csv_sum.unionByName(json_sum)
-
-
-def build_tables(spark: SparkSession, files: DataFrame, summaries: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Group files into tables and derive each table's figures and schema.
-
-    Returns ``(files_with_tables, tables, columns)``. Only the merged schema
-    rows (one per table column) are collected to assemble type names.
-    """
+    of = lambda rows, kind: rows.filter(F.col("classification") == kind)
+    nothing = csv_header_summaries(info.where("false"))
+    summaries = [nothing]
+    if "csv" in infer:
+        summaries += [csv_file_summaries(of(records, "csv")), csv_header_summaries(of(info, "csv"))]
+    if "json" in infer:
+        summaries.append(json_file_summaries(of(records, "json")))
+    return files, functools.reduce(DataFrame.unionByName, summaries[1:] or summaries)
+
+
+def count_tables(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Group files into tables: the files with their ``table_name``, and each table's figures."""
     grouped = group_parts_by_header(files, root)
-    file_tables = grouped.filter(F.col("table_name").isNotNull())
-    tables = file_tables.groupBy("table_name").agg(
+    tables = grouped.filter(F.col("table_name").isNotNull()).groupBy("table_name").agg(
         F.first("classification").alias("classification"),
         F.concat(F.first("folder"), F.lit("/")).alias("location"),
         F.count(F.lit(1)).alias("file_count"),
@@ -125,10 +126,18 @@ def build_tables(spark: SparkSession, files: DataFrame, summaries: DataFrame, ro
         F.first("header").alias("header"),
         F.first("folder").alias("folder"),
     )
-    tables = tables.withColumn(
-        "avg_record_size",
-        F.when(F.col("record_count") > 0, F.col("data_bytes") / F.col("record_count")).cast("double"),
-    )
+    average = F.when(F.col("record_count") > 0, F.col("data_bytes") / F.col("record_count"))
+    return grouped, tables.withColumn("avg_record_size", average.cast("double"))
+
+
+def build_tables(spark: SparkSession, files: DataFrame, summaries: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Group files into tables and derive each table's figures and schema.
+
+    Returns ``(files_with_tables, tables, columns)``. Only the merged schema
+    rows (one per table column) are collected to assemble type names.
+    """
+    grouped, tables = count_tables(files, root)
+    file_tables = grouped.filter(F.col("table_name").isNotNull())
     merged = merge_summaries(summaries, file_tables).collect()
     column_rows = assemble_columns(merged)
     columns = spark.createDataFrame(

@@ -19,7 +19,7 @@ from lakecrawl.functions.cells import cell_count, is_json_object
 from lakecrawl.functions.json_text import array_to_json
 from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats, history
 from lakecrawl.operators.mapping import MappingEntry, apply_mapping, default_mapping, mapping_entries, validate_mappings
-from lakecrawl.plans.crawl import CrawlResult, crawl, crawl_files, crawl_report
+from lakecrawl.plans.crawl import CrawlResult, build_tables, count_tables, crawl, crawl_files
 from lakecrawl.plans.file_tables import compact_tables, compacted_lines, sync_table
 from lakecrawl.plans.incremental import csv_rows_by_header, json_rows_by_name
 from lakecrawl.plans.landing import convert_declared, crawl_folder, describe_tables, read_published
@@ -72,9 +72,14 @@ def lowercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _columns_of(spark: SparkSession, tables_dir: str, classification: str) -> DataFrame:
-    result = crawl_tables(spark, tables_dir, 1)
-    kinds = result.tables.filter(F.col("classification") == classification).select("table_name")
-    return result.columns.join(kinds, "table_name", "left_semi").drop("sql_type")
+    files, summaries = crawl_files(_listing(spark, tables_dir, 1), _lines(spark, tables_dir), (classification,))
+    return build_tables(spark, files, summaries, ROOT)[2].drop("sql_type")
+
+
+def _counted_tables(spark: SparkSession, tables_dir: str, crawl_no: int) -> DataFrame:
+    """Each table's figures at a crawl, without its schema."""
+    files, _ = crawl_files(_listing(spark, tables_dir, crawl_no), _lines(spark, tables_dir), ())
+    return count_tables(files, ROOT)[1]
 
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,11 +99,11 @@ def describe_catalog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact record count and average record size per crawl-1 table."""
-    return stats.table_stats(crawl_tables(spark, tables_dir, 1).tables)
+    return stats.table_stats(_counted_tables(spark, tables_dir, 1))
 
 
 def estimate_table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record count and size per crawl-1 table, estimated from the head of each file."""
+    """Record count and size per crawl-1 table, estimated from a part of large tables."""
     listing = _listing(spark, tables_dir, 1)
     lines = _lines(spark, tables_dir)
     classified = discovery.classify_files(listing, lines)
@@ -137,7 +142,7 @@ def _classified_lines(spark: SparkSession, tables_dir: str, crawl_no: int, class
 
 def table_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each table's record count and average record size at both crawls."""
-    at = [crawl_tables(spark, tables_dir, n).tables.select("table_name", F.col("record_count").alias(f"record_count_{n}"), F.col("avg_record_size").alias(f"avg_record_size_{n}")) for n in (1, 2)]
+    at = [_counted_tables(spark, tables_dir, n).select("table_name", F.col("record_count").alias(f"record_count_{n}"), F.col("avg_record_size").alias(f"avg_record_size_{n}")) for n in (1, 2)]
     return at[0].join(at[1], "table_name", "full").select("table_name", "record_count_1", "record_count_2", "avg_record_size_1", "avg_record_size_2")
 
 
