@@ -14,11 +14,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakecrawl.functions.cells import cell_count, is_json_object
 from lakecrawl.functions.json_text import array_to_json
 from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats, history
 from lakecrawl.operators.mapping import MappingEntry, apply_mapping, default_mapping, mapping_entries, validate_mappings
+from lakecrawl.plans.convert import output_schema
 from lakecrawl.plans.crawl import CrawlResult, build_tables, count_tables, crawl, crawl_files
 from lakecrawl.plans.file_tables import compact_tables, compacted_lines, sync_table
 from lakecrawl.plans.incremental import csv_rows_by_header, json_rows_by_name
@@ -205,15 +207,13 @@ def quarantine_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame
 def incidents_schema(spark: SparkSession, tables_dir: str):
     """The incident record schema: crash_incidents' fields without ``source_file``."""
     df = read_table(spark, tables_dir, "crash_incidents")
-    from pyspark.sql.types import StructType
-
     return StructType([f for f in df.schema.fields if f.name != "source_file"])
 
 
 def read_evolved_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All crawl-2 incident records read with the merged schema (plus the
     ``speed_limit`` key added later); older records read it as null."""
-    from pyspark.sql.types import IntegerType, StructField, StructType
+    from pyspark.sql.types import IntegerType
 
     from lakecrawl.sources.json_lines import parse_json_lines
 
@@ -291,8 +291,9 @@ def routing_rules(spark: SparkSession, tables_dir: str) -> list[tuple[int, str,
 
 
 def inbox_files(spark: SparkSession, tables_dir: str, crawl_no: int = 1) -> DataFrame:
-    """Data files directly in the flat upload folder."""
-    return _listing(spark, tables_dir, crawl_no).filter(F.col("path").rlike(r"^landing/inbox/[^/_][^/]*$"))
+    """Files with content directly in the flat upload folder, but for job markers."""
+    listed = _listing(spark, tables_dir, crawl_no).filter(F.col("size_bytes") > 0)
+    return listed.filter(F.col("path").rlike(r"^landing/inbox/[^/_][^/]*$"))
 
 
 def route_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,6 +302,35 @@ def route_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed.select("path", "dataset")
 
 
+def convert_routed_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox files routed to datasets by name and converted by their dataset's mapping, with
+    each file's outcome.
+
+    A file that doesn't fit its dataset is rejected: a weather file has to be csv with every
+    source of the mapping in its header, an incident file has to hold JSON lines. Rows are
+    counted when the datasets' outputs are read back.
+    """
+    lines, mappings = _lines(spark, tables_dir), read_table(spark, tables_dir, "column_mappings")
+    entries = {dataset: mapping_entries(mappings, dataset) for dataset in ("weather", "incidents")}
+    inbox = inbox_files(spark, tables_dir)
+    heads = lines.where("line_no = 1").select("path", "etag", F.col("line").alias("head"))
+    routed = listing.route_by_name(inbox, routing_rules(spark, tables_dir)).join(heads, ["path", "etag"], "left")
+    needed = F.array(*[F.lit(e.source_path.lower()) for e in entries["weather"]])
+    kind = discovery.classify(F.col("head"))
+    fits = {"weather": (kind == "csv") & (F.size(F.array_except(needed, discovery.header_names(F.col("head")))) == 0), "incidents": kind == "json"}
+    accepted = functools.reduce(lambda a, b: a | b, [(F.col("dataset") == d) & F.coalesce(ok, F.lit(False)) for d, ok in fits.items()])
+    status = F.when(F.col("dataset").isNull(), "unrouted").when(accepted, "converted").otherwise("rejected")
+    routed = routed.select("path", "etag", "dataset", status.alias("status"))
+
+    out, counts = work_dir(spark, "inbox-csv"), []
+    for dataset, to_rows in (("weather", csv_rows_by_header), ("incidents", json_rows_by_name)):
+        files = routed.where((F.col("dataset") == dataset) & (F.col("status") == "converted")).select("path", "etag")
+        write_csv(to_rows(lines.join(files, ["path", "etag"], "left_semi"), entries[dataset]), f"{out}/{dataset}")
+        schema = StructType(output_schema(entries[dataset]).fields + [StructField("source_path", StringType())])
+        counts.append(read_csv(spark, f"{out}/{dataset}", schema, multi_line=True).groupBy(F.col("source_path").alias("path")).agg(F.count("*").alias("n")))
+    return routed.join(counts[0].unionByName(counts[1]), "path", "left").select("path", "dataset", "status", F.coalesce("n", F.lit(0)).cast("long").alias("rows_written"))
+
+
 # -- weather and incident records ---------------------------------------------
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
