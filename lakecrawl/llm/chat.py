@@ -72,7 +72,8 @@ def format_conversations(messages: DataFrame, best: int | None = None, learn_fro
     their mean score, then by leaf id; ``best`` keeps that many per tree (default:
     all). Returns tree_id, leaf_id, rank, ``formatted`` and ``loss_turns``, one flag
     per turn that says whether its text counts for the loss. A null text or role is
-    empty, a null score is 0. Repeated rows of one node appear one after the other.
+    empty, a null score is 0. Messages with a null tree_id or node_id belong to no path
+    and are left out. Repeated rows of one node appear one after the other.
     """
     turns = branches(messages).join(messages.select("tree_id", "node_id", "role", "text", "score"), ["tree_id", "node_id"])
     role = F.coalesce("role", F.lit(""))

@@ -210,9 +210,10 @@ def write_packed(docs: DataFrame, encode: Callable[[pa.Array], pa.Array], folder
     into lists of ids in the task that writes them, since texts take less room in a
     shuffle than ids. A file closes once it has ``shard_tokens`` tokens, so memory is
     bounded, and a document stays whole. Each file appears under its final name only
-    when complete, so a task can run again. Returns one row per file: path, shard, nth,
-    tokens.
+    when complete, so a task can run again. Rows with a null doc_id have no place in this
+    order and are left out. Returns one row per file: path, shard, nth, tokens.
     """
+    docs = docs.where("doc_id IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = docs.select("doc_id", "text").repartitionByRange(int(size // (TOKEN_BYTES * shard_tokens)) + 1, "doc_id").sortWithinPartitions("doc_id")
 
