@@ -39,3 +39,9 @@ def parse_us_12_hour(col: Column) -> Column:
         hour, _part(col, US_12_HOUR, 5), _part(col, US_12_HOUR, 6),
     )
     return F.when(ok & hour12.between(1, 12), ts)
+
+
+def wall_seconds(col: Column) -> Column:
+    """Seconds of a timestamp_ntz since 1970 by the wall clock, in whatever session time zone."""
+    days = F.datediff(col.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)

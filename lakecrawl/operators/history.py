@@ -24,15 +24,20 @@ def record_history(records: DataFrame, key: str, file_col: str = "source_file")
     return runs.join(after, [key, "nth"], "left").select(*fields, "from_file", "to_file")
 
 
+def counted_readings(readings: DataFrame) -> DataFrame:
+    """Equal rows once, and of a reading that several files hold only the last file's rows."""
+    rows = readings.distinct()
+    latest = rows.groupBy("station_id", "rowid").agg(F.max("source_file").alias("source_file"))
+    return rows.join(latest, ["station_id", "rowid", "source_file"])
+
+
 def daily_weather(readings: DataFrame) -> DataFrame:
     """Each station's day: readings, temperatures, rain and main wind direction.
 
     Equal rows count once, and of a reading that several files hold only the rows of the
     last file. Calm (``---``) is no direction; a tie goes to the first by alphabet.
     """
-    rows = readings.distinct()
-    latest = rows.groupBy("station_id", "rowid").agg(F.max("source_file").alias("source_file"))
-    rows = rows.join(latest, ["station_id", "rowid", "source_file"]).withColumn("day", F.substring("rowid", 1, 10))
+    rows = counted_readings(readings).withColumn("day", F.substring("rowid", 1, 10))
     wind = F.upper(F.btrim("winddir"))
     winds = rows.where(wind != "---").groupBy("station_id", "day", wind.alias("wind")).count()
     main = winds.groupBy("station_id", "day").agg(F.min(F.struct(-F.col("count"), "wind"))["wind"].alias("main_wind"))

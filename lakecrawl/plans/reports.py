@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakecrawl.functions.cells import cell_count, is_json_object
 from lakecrawl.functions.json_text import array_to_json
-from lakecrawl.operators import curation, discovery, listing, profile, quality, schema_changes, stats, history
+from lakecrawl.operators import crashes, curation, discovery, history, listing, nested, outages, profile, quality, schema_changes, stats
 from lakecrawl.operators.mapping import MappingEntry, apply_mapping, default_mapping, mapping_entries, validate_mappings
 from lakecrawl.plans.convert import output_schema
 from lakecrawl.plans.crawl import CrawlResult, build_tables, count_tables, crawl, crawl_files
@@ -161,6 +161,30 @@ def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each station was silent or had only dead outdoor sensors, and for how long."""
+    return outages.station_outages(read_table(spark, tables_dir, "weather_readings"))
+
+
+def crash_rates_by_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes per hour by how many of the stations' readings had rain."""
+    return crashes.crash_rates_by_rain(read_table(spark, tables_dir, "weather_readings"), read_table(spark, tables_dir, "crash_incidents"))
+
+
+def frequent_crash_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circumstances that at least one crash in twenty has together, with their injury share."""
+    traits = work_dir(spark, "crash-traits")
+    crashes.crash_traits(read_table(spark, tables_dir, "crash_incidents")).write.parquet(traits)
+    return crashes.frequent_traits(spark.read.parquet(traits))
+
+
+def split_nested_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents as a flat parent table and a child table per array, and all their elements."""
+    out = work_dir(spark, "incident-tables")
+    nested.write_nested(read_table(spark, tables_dir, "crash_incidents"), out)
+    return nested.read_elements(spark, out, INCIDENT_ARRAYS, ["source_file", "tamainid"])
+
+
 def _set_aside(bad: DataFrame, good: DataFrame) -> DataFrame:
     """Write the good rows as CSV and the bad lines as a quarantine table, read back."""
     spark = bad.sparkSession
