@@ -27,6 +27,7 @@ from lakecrawl.plans.incremental import csv_rows_by_header, json_rows_by_name
 from lakecrawl.plans.landing import convert_declared, crawl_folder, describe_tables, read_published
 from lakecrawl.session import read_table, work_dir
 from lakecrawl.sinks.csv import read_csv, rename_dotted, write_csv
+from lakecrawl.streaming.status import follow_status, read_status
 
 ROOT = "landing"
 INCIDENT_ARRAYS = ["contributing_factor", "rdconfigur", "vehicle_type", "rdclass", "rdcharacter"]
@@ -185,6 +186,13 @@ def split_nested_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nested.read_elements(spark, out, INCIDENT_ARRAYS, ["source_file", "tamainid"])
 
 
+def follow_station_status(readings: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Bring the table of each station's latest weather up to date with a stream of readings."""
+    columns = ["tempout", "outhum", "windspeed", "winddir", "bar", "rain"]
+    follow_status(readings, out, checkpoint, "station_id", ["rowid", "source_file"], columns)
+    return read_status(readings.sparkSession, out).select("station_id", F.col("rowid").alias("last_reading"), *columns, "n_rows")
+
+
 def _set_aside(bad: DataFrame, good: DataFrame) -> DataFrame:
     """Write the good rows as CSV and the bad lines as a quarantine table, read back."""
     spark = bad.sparkSession
