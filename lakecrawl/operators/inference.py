@@ -23,6 +23,7 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from lakecrawl.functions.cells import CELL_BIGINT, CELL_DOUBLE, CELL_EMPTY, CELL_STRING, cell_kind, split_cells
 
@@ -112,6 +113,33 @@ class _Field:
 _KIND_OF = {type(None): "null", bool: "boolean", int: "int", float: "double", str: "string", dict: "object", list: "array"}
 
 
+def covers(kind: DataType, field: _Field) -> bool:
+    """Whether a column of type ``kind`` can hold what a field has, by the JSON rules above.
+
+    Nulls fit every type, a number also a wider one. Structs and arrays are compared part
+    by part; a part that ``kind`` lacks does not fit, even when it is null."""
+    kinds = field.kinds - {"null"}
+    if not kinds:
+        return True
+    if kinds <= {"int", "double", "bigint_overflow"}:
+        if kinds != {"int"}:
+            return isinstance(kind, DoubleType)
+        narrow = (IntegerType,) if INT32_MIN <= field.low and field.high <= INT32_MAX else ()
+        return isinstance(kind, (LongType, DoubleType, *narrow))
+    if kinds == {"object"}:
+        return isinstance(kind, StructType) and all(name in kind.names and covers(kind[name].dataType, inner) for name, inner in field.inside.items())
+    if kinds == {"array"}:
+        return isinstance(kind, ArrayType) and all(covers(kind.elementType, inner) for inner in field.inside.values())
+    return isinstance(kind, BooleanType if kinds == {"boolean"} else StringType)
+
+
+def value_fits(kind: DataType, value) -> bool:
+    """Whether a column of type ``kind`` can hold one parsed JSON value; see :func:`covers`."""
+    field = _Field()
+    field.add(value)
+    return covers(kind, field)
+
+
 def json_file_summaries(records: DataFrame) -> DataFrame:
     """Per json file version and field path: kinds, integer range, position.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakecrawl.functions.cells import cell_count, is_json_object
 from lakecrawl.functions.json_text import array_to_json
-from lakecrawl.operators import crashes, curation, discovery, history, listing, nested, outages, profile, quality, schema_changes, stats
+from lakecrawl.operators import change_traces, crashes, curation, discovery, history, listing, nested, outages, profile, quality, schema_changes, stats
 from lakecrawl.operators.mapping import MappingEntry, apply_mapping, default_mapping, mapping_entries, validate_mappings
 from lakecrawl.plans.convert import output_schema
 from lakecrawl.plans.crawl import CrawlResult, build_tables, count_tables, crawl, crawl_files
@@ -135,6 +135,12 @@ def detect_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_changes.schema_changes(one.columns, two.columns)
 
 
+def trace_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl-2 files whose records show each schema change, with the first such line."""
+    one, two = crawl_tables(spark, tables_dir, 1), crawl_tables(spark, tables_dir, 2)
+    return change_traces.trace_changes(one.columns, two.columns, two.files, _lines(spark, tables_dir))
+
+
 # -- quarantines and evolved reads --------------------------------------------
 
 def _classified_lines(spark: SparkSession, tables_dir: str, crawl_no: int, classification: str) -> DataFrame:
