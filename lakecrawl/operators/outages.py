@@ -28,10 +28,11 @@ def station_outages(readings: DataFrame, outdoor: tuple[str, ...] = OUTDOOR_COLU
     meet those of other months, so no task has to sort a busy station's whole history.
     """
     live = functools.reduce(operator.or_, [F.col(c).isNotNull() for c in outdoor])
-    times = readings.where(parse_iso_local(F.col("rowid")).isNotNull()).groupBy("station_id", F.substring("rowid", 1, 7).alias("month"), "rowid").agg(F.max(live).alias("live"))
-    in_month = Window.partitionBy("station_id", "month").orderBy("rowid")
+    times = readings.select("station_id", parse_iso_local(F.col("rowid")).alias("time"), live.alias("live")).where("time IS NOT NULL")
+    times = times.groupBy("station_id", F.trunc(F.col("time").cast("date"), "month").alias("month"), "time").agg(F.max("live").alias("live"))
+    in_month = Window.partitionBy("station_id", "month").orderBy("time")
     times = times.withColumn("dead", F.sum(F.when(F.col("live"), 0).otherwise(1)).over(in_month))
-    mark = F.struct("rowid", "dead")
+    mark = F.struct("time", "dead")
 
     inside = times.where("live").select("station_id", F.lag(mark).over(in_month).alias("last"), mark.alias("next"))
     months = times.groupBy("station_id", "month").agg(
@@ -40,12 +41,11 @@ def station_outages(readings: DataFrame, outdoor: tuple[str, ...] = OUTDOOR_COLU
     by_month = Window.partitionBy("station_id").orderBy("month")
     before = F.coalesce(F.sum("dead").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     months = months.withColumn("before", before).where("first IS NOT NULL")
-    since = lambda edge: F.struct(F.col(edge)["rowid"].alias("rowid"), (F.col("before") + F.col(edge)["dead"]).alias("dead"))
+    since = lambda edge: F.struct(F.col(edge)["time"].alias("time"), (F.col("before") + F.col(edge)["dead"]).alias("dead"))
     across = months.select("station_id", F.lag(since("final")).over(by_month).alias("last"), since("first").alias("next"))
 
     gaps = inside.unionByName(across).where("last IS NOT NULL").select(
-        "station_id", parse_iso_local(F.col("last.rowid")).alias("last_live"), parse_iso_local(F.col("next.rowid")).alias("next_live"),
-        (F.col("next.dead") - F.col("last.dead")).alias("n_dead"),
+        "station_id", F.col("last.time").alias("last_live"), F.col("next.time").alias("next_live"), (F.col("next.dead") - F.col("last.dead")).alias("n_dead")
     )
     gaps = gaps.withColumn("seconds", wall_seconds(F.col("next_live")) - wall_seconds(F.col("last_live")))
     return gaps.where(F.col("seconds") > step_seconds).select(
