@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,25 +61,68 @@ def crash_traits(incidents: DataFrame) -> DataFrame:
     return latest_crashes(incidents, traits=F.array_distinct(F.flatten(F.collect_set(traits))), injury=injured())
 
 
+def _trait_bits(crashes: DataFrame, traits: list[str]) -> DataFrame:
+    """For each batch of crashes one row of bits, a bit for each crash: a line of them for every
+    trait, then one for injuries."""
+
+    def pack(batches):
+        for batch in batches:
+            found = batch.column("traits")
+            crash, trait = pc.list_parent_indices(found).to_numpy(), pc.index_in(pc.list_flatten(found), pa.array(traits, pa.string()))
+            known = pc.is_valid(trait).to_numpy(zero_copy_only=False)
+            has = np.zeros((len(traits) + 1, batch.num_rows), bool)
+            has[trait.drop_null().to_numpy(), crash[known]] = True
+            has[-1] = batch.column("injury").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(has, axis=1).tobytes()], pa.binary())], ["bits"])
+
+    return crashes.select("traits", "injury").mapInArrow(pack, "bits binary")
+
+
+def _count_sets(bits: DataFrame, n_traits: int, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], tuple[int, int]]:
+    """How many crashes, and how many injury crashes, have all traits of each set."""
+
+    def count(batches):
+        sums = np.zeros((len(sets), 2), np.int64)
+        for batch in batches:
+            for row in batch.column("bits").to_pylist():
+                lines = np.frombuffer(row, np.uint8).reshape(n_traits + 1, -1)
+                for i, traits in enumerate(sets):
+                    both = np.bitwise_and.reduce(lines[list(traits)])
+                    sums[i] += [int(np.bitwise_count(x).sum()) for x in (both, both & lines[-1])]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(sets)), pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1])], ["i", "n", "injuries"])
+
+    rows = bits.mapInArrow(count, "i long, n long, injuries long").groupBy("i").agg(F.sum("n").alias("n"), F.sum("injuries").alias("injuries"))
+    return {sets[r.i]: (r.n, r.injuries) for r in rows.collect()}
+
+
+def _larger_sets(found: set[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets with one trait more, all of whose parts are in ``found``."""
+    last: dict[tuple[int, ...], list[int]] = {}
+    for traits in sorted(found):
+        last.setdefault(traits[:-1], []).append(traits[-1])
+    larger = [(*start, *pair) for start, ends in last.items() for pair in combinations(ends, 2)]
+    return [traits for traits in larger if all(part in found for part in combinations(traits, len(traits) - 1))]
+
+
 def frequent_traits(crashes: DataFrame, percent: int = 5) -> DataFrame:
     """Sets of traits that at least ``percent`` percent of all crashes have together.
 
-    ``crashes`` has ``traits`` and ``injury`` and is read several times. The sets are found
-    by FP-growth, whose trees hold one branch for all crashes with the same frequent traits. A
-    second search sees each injury crash twice; what a set gains there is its number of
-    injury crashes. No set is lost in it, since counts only grow.
+    ``crashes`` has ``traits`` and ``injury``. Only traits that are frequent alone can be in
+    such a set, so each crash is kept as one bit for each of them. Sets are then counted by
+    size, and only those whose parts are all frequent, so that the time grows with the number
+    of crashes. The driver holds the sets, whose number doesn't depend on it.
     """
-    total, injuries = crashes.agg(F.count(F.lit(1)), F.count_if("injury")).first()
+    spark = crashes.sparkSession
+    total = crashes.count()
     least = max(1, -(-total * percent // 100))
-
-    def sets(rows: DataFrame, size: int, count: str) -> DataFrame:
-        # Half a crash less keeps rounding from asking for one more.
-        model = FPGrowth(itemsCol="traits", minSupport=(least - 0.5) / max(size, 1)).fit(rows.select("traits"))
-        return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias(count))
-
-    if not total:
-        return crashes.sparkSession.createDataFrame([], "traits string, n_crashes long, n_injury_crashes long, injury_share double")
-    twice = crashes.withColumn("traits", F.explode(F.array_repeat("traits", F.when(F.col("injury"), 2).otherwise(1))))
-    found = sets(crashes, total, "n_crashes").join(sets(twice, total + injuries, "n_twice"), "items")
-    found = found.withColumn("n_injury_crashes", F.col("n_twice") - F.col("n_crashes"))
-    return found.select(F.array_join("items", " | ").alias("traits"), "n_crashes", "n_injury_crashes", (F.col("n_injury_crashes") / F.col("n_crashes")).alias("injury_share"))
+    each = crashes.select(F.explode("traits").alias("trait")).groupBy("trait").count().where(F.col("count") >= least)
+    traits = sorted(r.trait for r in each.collect())
+    bits = _trait_bits(crashes, traits).persist()
+    sets, found = [(i,) for i in range(len(traits))], []
+    while sets:
+        frequent = {s: n for s, n in _count_sets(bits, len(traits), sets).items() if n[0] >= least}
+        found += [(" | ".join(traits[i] for i in s), *n) for s, n in frequent.items()]
+        sets = _larger_sets(set(frequent))
+    bits.unpersist()
+    counted = spark.createDataFrame(found, "traits string, n_crashes long, n_injury_crashes long")
+    return counted.withColumn("injury_share", F.col("n_injury_crashes") / F.col("n_crashes"))

@@ -35,6 +35,15 @@ def test_frequent_traits_equal_counting_every_set(spark):
     assert crashes.frequent_traits(df.where("false")).collect() == []
 
 
+def test_a_crash_is_kept_as_one_bit_for_each_frequent_trait(spark):
+    rows = [(["a", f"rare {i}"] + ["b"] * (i % 2), i % 4 == 1) for i in range(1003)]
+    df = spark.createDataFrame(rows, "traits array<string>, injury boolean").coalesce(1)
+    kept = crashes._trait_bits(df, ["a", "b"])
+    assert sum(len(r.bits) for r in kept.collect()) == 3 * 126
+    assert crashes._count_sets(kept, 2, [(0,), (1,), (0, 1)]) == {(0,): (1003, 251), (1,): (501, 251), (0, 1): (501, 251)}
+    assert sorted(map(tuple, crashes.frequent_traits(df).collect())) == [("a", 1003, 251, 251 / 1003), ("a | b", 501, 251, 251 / 501), ("b", 501, 251, 251 / 501)]
+
+
 def test_traits_come_from_a_crash_s_last_file(spark):
     arrays = ", ".join(f"{c} array<string>" for c in crashes.TRAIT_ARRAYS)
     single = ", ".join(f"{c} string" for c in crashes.TRAIT_COLUMNS)
