@@ -38,24 +38,22 @@ def crawl_partitions(spark: SparkSession, root: str, state: str, database: str,
     places, fresh, earlier = files.select("path", "etag", "table_name", "location", "partition"), files, None
     run = 1
     if previous:
-        earlier = {name: spark.read.parquet(f"{previous}/{name}") for name in ("summaries", "files", "partitions")}
+        earlier = {name: spark.read.parquet(f"{previous}/{name}") for name in ("files", "partitions")}
         run = (earlier["partitions"].agg(F.max("run")).first()[0] or 0) + 1
         fresh = files.join(earlier["files"], ["path", "etag"], "left_anti")
     read_lines(spark, root, fresh).write.parquet(f"{state}/lines")
-    read, summaries = crawl_files(fresh.select("path", "etag", "size_bytes", "modified_at"), spark.read.parquet(f"{state}/lines"))
-    read = read.select("path", "etag", "classification")
+    read = crawl_files(fresh.select("path", "etag", "size_bytes", "modified_at"), spark.read.parquet(f"{state}/lines")).select("path", "etag", "classification", "fields")
     found = places.select("table_name", "partition").distinct().select("*", F.lit(run).alias("found_in_run"), F.lit(run).alias("run"))
     if earlier:
         read = read.unionByName(earlier["files"].join(places, ["path", "etag"], "left_semi"))
-        summaries = summaries.unionByName(earlier["summaries"].join(places, ["path", "etag"], "left_semi"))
         before = earlier["partitions"].select("table_name", "partition", F.col("found_in_run").alias("first"))
         found = found.join(before, ["table_name", "partition"], "left").withColumn("found_in_run", F.coalesce("first", "found_in_run")).drop("first")
-    for name, part in (("files", read), ("summaries", summaries), ("partitions", found)):
+    for name, part in (("files", read), ("partitions", found)):
         part.write.parquet(f"{state}/{name}")
 
     tables = spark.read.parquet(f"{state}/files").where("classification <> 'unknown'").join(places, ["path", "etag"])
     columns: dict[str, list] = {}
-    for row in assemble_columns(merge_summaries(spark.read.parquet(f"{state}/summaries"), tables).collect()):
+    for row in assemble_columns(merge_summaries(tables).collect()):
         columns.setdefault(row[0], []).append(row)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     for t in tables.groupBy("table_name", "location", "classification").agg(F.min("partition").alias("partition")).collect():
